@@ -1,0 +1,50 @@
+"""Versioned Parquet snapshots written by streaming micro-batches.
+
+Each micro-batch writes the table's next version as partition
+``version=<batch_id + 1>`` with dynamic partition overwrite, so replaying a
+batch after a failure rewrites the same version instead of adding a second
+one, and a version becomes visible only when its write commits.  Version 0 is
+the initial table.  Readers take the greatest committed version.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"/version=(\d+)/")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed versions under ``path`` (empty when nothing is written yet)."""
+    try:
+        listed = spark.read.parquet(path).inputFiles()
+    except Exception as err:  # no table yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    return sorted({int(m.group(1)) for f in listed for m in [_VERSION.search(f)] if m})
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    (
+        df.withColumn("version", F.lit(version))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("version")
+        .parquet(path)
+    )
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+
+
+def latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
+    """The greatest committed version (below ``below`` when given)."""
+    vs = [v for v in versions(spark, path) if below is None or v < below]
+    if not vs:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return read_version(spark, path, vs[-1])
