@@ -30,7 +30,8 @@ Tables = Mapping[str, DataFrame]
 
 
 def _sorted_join(values: Column, sep: str) -> Column:
-    return F.array_join(F.array_sort(values), sep)
+    """Sorted non-NULL values joined with ``sep``; NULL when there are none (as GROUP_CONCAT)."""
+    return F.when(F.size(values) > 0, F.array_join(F.array_sort(values), sep))
 
 
 # ---------------------------------------------------------------- people lists
