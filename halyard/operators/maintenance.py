@@ -76,14 +76,13 @@ def update_key_cascade(df: DataFrame, column: str, key_map: DataFrame, old: str
 def assign_new_ids(new_rows: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
     """Give each new row a distinct id above every existing id.
 
-    The id is the existing maximum plus one plus ``monotonically_increasing_id``
-    (partition index in the high bits, position in the low bits): distinct and
-    computed in every task independently, with no single-partition numbering.
+    The id is the existing maximum (a scalar subquery) plus one plus
+    ``monotonically_increasing_id`` (partition index in the high bits, position
+    in the low bits): distinct and computed in every task independently, with
+    no single-partition numbering.  Ids are not dense.
     """
-    top = existing.agg(F.coalesce(F.max(id_column), F.lit(0)).cast("long").alias("__top"))
-    return new_rows.crossJoin(F.broadcast(top)).withColumn(
-        id_column, F.col("__top") + F.lit(1) + F.monotonically_increasing_id()
-    ).drop("__top")
+    top = existing.agg(F.coalesce(F.max(id_column), F.lit(0)).cast("long")).scalar()
+    return new_rows.withColumn(id_column, top + F.lit(1) + F.monotonically_increasing_id())
 
 
 def apply_defaults(df: DataFrame, defaults: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
