@@ -5,14 +5,24 @@ Two kinds of digest:
 * **Chained** (:func:`chained_digest`, :func:`table_chained_digest`): rows are
   folded in key order, ``c = hash(concat_ws('#', c, columns...))`` starting
   from the empty text.  This reproduces a serial load check exactly, but a
-  hash chain cannot be split: each step needs the previous one.  The fold is
-  therefore run per key range (all ranges in parallel, each range streamed
-  through one task in sorted order), and a whole-table chain is run range
-  after range, carrying the digest from one range to the next.
+  hash chain cannot be split: each step needs the previous one.
 * **Order-independent** (:func:`fingerprint`): the exact sum of a 60-bit hash
   of every row, a plain aggregation that runs fully in parallel and does not
   depend on row order or storage.
 
+How the chained digest runs on a cluster:
+
+1. The rows are range-partitioned on (group, sort key) - a distributed sort,
+   so no task sorts more than its share even when one group holds a third of
+   the table - and checkpointed, which fixes each partition's rows and order.
+2. A small aggregation finds each partition's first and last group.  A group
+   whose rows continue from the previous partition is a *continuation*.
+3. One parallel pass folds every group segment that starts in its partition
+   (most groups start and end in one partition and are finished here).
+4. Continuations are folded partition after partition, each seeded with the
+   digest its group reached in the partition before; only that digest travels
+   between the steps, and each step reads one partition.
+
 Only integers, dates, decimals and text are hashed; their text forms are the
 same on every engine.
 """
@@ -20,7 +30,6 @@ same on every engine.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -39,26 +48,41 @@ def chain_text(cols: Sequence[str]) -> Column:
     return F.when(F.coalesce(*texts).isNotNull(), F.concat_ws("#", *texts))
 
 
-def _fold_partition(algos: Sequence[str], seed: str = "") -> callable:
-    """mapInPandas body: fold sorted (__g, __t) rows into one digest row per group."""
+def _step(digests: list[str], text: str | None, hashes) -> list[str]:
+    parts = digests if text is None else [f"{d}#{text}" for d in digests]
+    return [h(s.encode("utf-8")).hexdigest() for h, s in zip(hashes, parts)]
+
+
+def _out_schema(algos: Sequence[str]) -> T.StructType:
+    return T.StructType(
+        [T.StructField("__g", T.LongType()), T.StructField("records", T.LongType())]
+        + [T.StructField(a, T.StringType()) for a in algos]
+    )
+
+
+def _fold_segments(algos: Sequence[str], continued: dict[int, int]):
+    """mapInPandas body: fold each group segment that starts in its partition.
 
+    Input rows (__p, __g, __t) arrive in partition order.  Rows of the group a
+    partition continues (``continued[p]``) are skipped; they are folded later
+    with the digest carried from the previous partition.
+    """
     hashes = [_HASHES[a] for a in algos]
+    blank = ["" for _ in algos]
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None
-        count = 0
-        digests = [seed] * len(algos)
-        done: list[tuple] = []
+        current, count, digests, done = None, 0, blank, []
         for pdf in batches:
-            for g, t in zip(pdf["__g"].tolist(), pdf["__t"].tolist()):
-                if g != current or count == 0:
+            for p, g, t in zip(pdf["__p"].tolist(), pdf["__g"].tolist(), pdf["__t"].tolist()):
+                if continued.get(p) == g:
+                    continue
+                if count == 0 or g != current:
                     if count:
                         done.append((current, count, *digests))
-                    current, count, digests = g, 0, [seed] * len(algos)
+                    current, count, digests = g, 0, blank
                 count += 1
-                step = digests if t is None else [f"{d}#{t}" for d in digests]
-                digests = [h(s.encode("utf-8")).hexdigest() for h, s in zip(hashes, step)]
-            if len(done) >= 1024:
+                digests = _step(digests, t, hashes)
+            if len(done) >= 4096:
                 yield pd.DataFrame(done, columns=["__g", "records", *algos])
                 done = []
         if count:
@@ -69,11 +93,20 @@ def _fold_partition(algos: Sequence[str], seed: str = "") -> callable:
     return fold
 
 
-def _out_schema(algos: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField("__g", T.LongType()), T.StructField("records", T.LongType())]
-        + [T.StructField(a, T.StringType()) for a in algos]
-    )
+def _fold_continuation(group: int, seeds: list[str], algos: Sequence[str]):
+    """runJob body: continue ``group``'s chain through one partition from ``seeds``."""
+    hashes = [_HASHES[a] for a in algos]
+
+    def fold(rows):
+        count, digests = 0, list(seeds)
+        for g, t in rows:
+            if g != group:
+                break  # the continued group comes first in its partition
+            count += 1
+            digests = _step(digests, t, hashes)
+        yield (count, digests)
+
+    return fold
 
 
 def chained_digest(
@@ -82,96 +115,66 @@ def chained_digest(
     order: Sequence[str],
     cols: Sequence[str],
     algos: Sequence[str] = ("md5",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Row count and chained digest per group (a bigint ``group`` expression, e.g. a key range).
 
     Rows are ordered by ``order`` and then by the remaining ``cols``
     (ascending, NULL first), so ties are ordered by value and the result does
-    not depend on storage or partitioning.  The output has one row per group:
-    ``__g``, ``records`` and one hex digest column per algorithm.
-
-    Each group is shuffled to one partition and sorted there (the sort spills
-    to disk), then streamed through the fold in Arrow batches; no group is
-    held in memory.
+    not depend on storage or partitioning.  Returns one row per group:
+    ``__g``, ``records`` and one hex digest column per algorithm.  Needs the
+    session's checkpoint folder (see the module notes for the plan).
     """
+    spark = df.sparkSession
+    algos = list(algos)
     tie = [c for c in cols if c not in order]
-    sort_cols = [*order, *tie]
-    rows = df.select(group.cast("long").alias("__g"), *sort_cols, chain_text(cols).alias("__t"))
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "__g").sortWithinPartitions(
-        "__g", *[F.asc_nulls_first(c) for c in sort_cols]
-    ).select("__g", "__t")
-    return ordered.mapInPandas(_fold_partition(list(algos)), _out_schema(algos))
+    sort_exprs = [F.asc_nulls_first(c) for c in [*order, *tie]]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        df.select(group.cast("long").alias("__g"), *order, *tie, chain_text(cols).alias("__t"))
+        .repartitionByRange(n, "__g", *sort_exprs)
+        .sortWithinPartitions("__g", *sort_exprs)
+        .select(F.spark_partition_id().alias("__p"), "__g", "__t")
+        .checkpoint()
+    )
+    bounds = sorted(
+        (r["__p"], r["first"], r["last"])
+        for r in ordered.groupBy("__p").agg(F.min("__g").alias("first"), F.max("__g").alias("last")).collect()
+    )
+    continued: dict[int, int] = {}
+    for (_, _, last_prev), (p, first, _) in zip(bounds, bounds[1:]):
+        if first == last_prev:
+            continued[p] = first
+    segments = ordered.mapInPandas(_fold_segments(algos, continued), _out_schema(algos))
+    if not continued:
+        return segments
+    segments = segments.checkpoint()
+    spanning = sorted(set(continued.values()))
+    carry = {r["__g"]: (r["records"], [r[a] for a in algos]) for r in segments.where(F.col("__g").isin(spanning)).collect()}
+    rdd = ordered.select("__g", "__t").rdd.map(tuple)
+    for p in sorted(continued):
+        g = continued[p]
+        records, digests = carry[g]
+        ((more, digests),) = spark.sparkContext.runJob(rdd, _fold_continuation(g, digests, algos), [p])
+        carry[g] = (records + more, digests)
+    finished = spark.createDataFrame(
+        [(g, records, *digests) for g, (records, digests) in sorted(carry.items())], _out_schema(algos)
+    )
+    return segments.where(~F.col("__g").isin(spanning)).unionByName(finished)
 
 
 def table_chained_digest(
     df: DataFrame,
     order: Sequence[str],
     cols: Sequence[str],
-    scratch: str,
     algos: Sequence[str] = ("md5",),
-    rows_per_range: int = 5_000_000,
+    partitions: int | None = None,
 ) -> tuple[int, list[str]]:
-    """Row count and chained digest of a whole table.
-
-    The rows are range-partitioned on the sort key (a distributed sort) and
-    written under ``scratch``, one folder per range.  The ranges are then folded
-    one after the other, each in one task with the previous range's digest as
-    its seed; only the digest travels between them.  The fold is serial by
-    definition, but no task handles more than one range.
-    """
-    spark = df.sparkSession
-    tie = [c for c in cols if c not in order]
-    sort_cols = [*order, *tie]
-    rows = df.select(*sort_cols, chain_text(cols).alias("__t"))
-    total = rows.count()
-    if total == 0:
+    """Row count and chained digest of a whole table (empty digests for an empty table)."""
+    rows = chained_digest(df, F.lit(0), order, cols, algos, partitions).collect()
+    if not rows:
         return 0, ["" for _ in algos]
-    ranges = max(1, math.ceil(total / rows_per_range))
-    sort_exprs = [F.asc_nulls_first(c) for c in sort_cols]
-    (
-        rows.repartitionByRange(ranges, *sort_exprs)
-        .withColumn("__r", F.spark_partition_id())
-        .sortWithinPartitions("__r", *sort_exprs)
-        .write.mode("overwrite")
-        .partitionBy("__r")
-        .parquet(scratch)
-    )
-    written = spark.read.parquet(scratch)
-    range_ids = sorted(r["__r"] for r in written.select("__r").distinct().collect())
-    digests = ["" for _ in algos]
-    for r in range_ids:
-        part = (
-            written.where(F.col("__r") == r)
-            .repartition(1)
-            .sortWithinPartitions(*sort_exprs)
-            .select(F.lit(0).cast("long").alias("__g"), "__t")
-        )
-        seed_rows = part.mapInPandas(_fold_seeded(list(algos), digests), _out_schema(algos)).collect()
-        digests = [seed_rows[0][a] for a in algos]
-    return total, digests
-
-
-def _fold_seeded(algos: Sequence[str], seeds: Sequence[str]) -> callable:
-    """Like :func:`_fold_partition` but each algorithm continues from its own seed."""
-
-    hashes = [_HASHES[a] for a in algos]
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = 0
-        digests = list(seeds)
-        for pdf in batches:
-            for t in pdf["__t"].tolist():
-                count += 1
-                if t is None:
-                    step = digests
-                else:
-                    step = [f"{d}#{t}" for d in digests]
-                digests = [h(s.encode("utf-8")).hexdigest() for h, s in zip(hashes, step)]
-        if count:
-            yield pd.DataFrame([(0, count, *digests)], columns=["__g", "records", *algos])
-
-    return fold
+    return rows[0]["records"], [rows[0][a] for a in algos]
 
 
 def row_text(cols: Sequence[str]) -> Column:

@@ -60,9 +60,7 @@ def test_chained_digest_reproduces_published_values(spark, tmp_out):
     df = spark.createDataFrame(list(reversed(SAMPLE_DEPARTMENTS)), "dept_no string, dept_name string").repartition(3)
     grouped = checksum.chained_digest(df, F.lit(0), ["dept_no"], ["dept_no", "dept_name"], ["md5", "sha1"]).collect()
     assert [(r.records, r.md5, r.sha1) for r in grouped] == [(9, SAMPLE_DEPARTMENTS_MD5, SAMPLE_DEPARTMENTS_SHA1)]
-    n, digests = checksum.table_chained_digest(
-        df, ["dept_no"], ["dept_no", "dept_name"], f"{tmp_out}/chain", ["md5", "sha1"], rows_per_range=2
-    )
+    n, digests = checksum.table_chained_digest(df, ["dept_no"], ["dept_no", "dept_name"], ["md5", "sha1"], partitions=4)
     assert (n, digests) == (9, [SAMPLE_DEPARTMENTS_MD5, SAMPLE_DEPARTMENTS_SHA1])
 
 
@@ -84,8 +82,10 @@ def test_chained_digest_per_range_is_partitioning_independent(spark):
     for bucket in {e // 100 for e, _, _ in rows}:
         mine = sorted((r for r in rows if r[0] // 100 == bucket), key=lambda r: (r[0], r[2], r[1] is not None, r[1] or 0))
         want[bucket] = (len(mine), _serial_chain(mine))
-    for parts in (1, 5):
-        got = checksum.chained_digest(df.repartition(parts), F.floor(F.col("emp_no") / 100), ["emp_no", "from_date"], cols)
+    for parts, ranges in ((1, 1), (5, 2), (3, 7), (2, 40)):
+        got = checksum.chained_digest(
+            df.repartition(parts), F.floor(F.col("emp_no") / 100), ["emp_no", "from_date"], cols, partitions=ranges
+        )
         assert {r["__g"]: (r.records, r.md5) for r in got.collect()} == want
 
 
@@ -93,10 +93,10 @@ def test_whole_table_chain_over_many_ranges(spark, tmp_out):
     rows = [(i, f"name {i % 7}", None if i % 5 == 0 else D(2000, 1, 1 + i % 28)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, name string, d date").repartition(4)
     want = _serial_chain(sorted(rows))
-    n, (got,) = checksum.table_chained_digest(df, ["k"], ["k", "name", "d"], f"{tmp_out}/c", ["md5"], rows_per_range=30)
+    n, (got,) = checksum.table_chained_digest(df, ["k"], ["k", "name", "d"], ["md5"], partitions=7)
     assert (n, got) == (200, want)
     empty = df.where("k < 0")
-    assert checksum.table_chained_digest(empty, ["k"], ["k", "name", "d"], f"{tmp_out}/e") == (0, [""])
+    assert checksum.table_chained_digest(empty, ["k"], ["k", "name", "d"]) == (0, [""])
 
 
 def test_fingerprint_is_order_independent_and_detects_changes(spark):
