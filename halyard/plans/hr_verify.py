@@ -68,6 +68,38 @@ def range_checksum_sql(table: str = "salaries", algo: str = "md5", width: int =
     """
 
 
+def load_verification_sql() -> str:
+    """Reference SQL (DuckDB) for the found manifest of :func:`load_verification`."""
+    parts = [
+        f"SELECT '{t}' AS table_name, count(*) AS records, {_duck_chain(t, 'md5')} AS crc_md5, "
+        f"{_duck_chain(t, 'sha1')} AS crc_sha1 FROM {t}"
+        for t in HR_TABLES
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def table_fingerprints_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`table_fingerprints`."""
+    parts = []
+    for t in HR_TABLES:
+        text = "concat_ws('#', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in FINGERPRINT_COLUMNS[t]) + ")"
+        parts.append(
+            f"SELECT '{t}' AS table_name, count(*) AS records, "
+            f"CAST(coalesce(sum(CAST(('0x' || substr(md5({text}), 1, 15)) AS BIGINT)::HUGEINT), 0) AS DECIMAL(38,0)) "
+            f"AS fingerprint FROM {t}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def range_checksum(df: DataFrame, table: str, algo: str = "md5", width: int = 100_000) -> DataFrame:
+    """Row count and chained digest per emp_no range ``floor(emp_no / width)``."""
+    order, cols = CHAIN_SPECS[table]
+    out = chained_digest(df, F.floor(F.col("emp_no") / F.lit(width)), order, cols, [algo])
+    return out.select(
+        F.lit(table).alias("table_name"), F.col("__g").alias("bucket"), "records", F.col(algo).alias(f"crc_{algo}")
+    )
+
+
 def load_verification(spark: SparkSession, tables: dict[str, DataFrame], partitions: int | None = None) -> DataFrame:
     """Found manifest: records, whole-table chained MD5 and SHA-1 per table.
 
