@@ -179,3 +179,39 @@ def test_customer_balance_edge_cases(spark):
     out = {r.customer_id: r.balance for r in rental.customer_balance(t, dt.datetime(2000, 1, 15)).collect()}
     # Customer 1: fees 2 x 999.99, late 5 + 56 days, paid 1.00.
     assert {k: str(v) for k, v in out.items()} == {1: "2059.98", 2: "999.99", 3: "0.00"}
+
+
+def test_sql_functions_answer_like_the_tables(spark):
+    employees = spark.createDataFrame(
+        [(1, "Ann", "Lee"), (2, "Bo", None), (3, "Cy", "Dee")], "emp_no long, first_name string, last_name string"
+    )
+    dept_emp = spark.createDataFrame(
+        [(1, "d002", D(2000, 1, 1)), (1, "d001", D(2000, 1, 1)), (3, "d099", D(1999, 1, 1))],
+        "emp_no long, dept_no string, from_date date",
+    )
+    departments = spark.createDataFrame([("d001", "Sales"), ("d002", "Legal")], "dept_no string, dept_name string")
+    hr.register_sql_functions(spark, employees, dept_emp, departments)
+    employees.createOrReplaceTempView("people")
+    got = {
+        r.emp_no: (r.n, r.d, r.dn)
+        for r in spark.sql(
+            "SELECT emp_no, employee_name(emp_no) AS n, employee_dept_no(emp_no) AS d, "
+            "employee_dept_name(emp_no) AS dn FROM people"
+        ).collect()
+    }
+    assert got == {1: ("Ann Lee", "d001", "Sales"), 2: (None, None, None), 3: ("Cy Dee", "d099", None)}
+
+
+def test_stock_table_functions(spark):
+    t = {
+        "inventory": spark.createDataFrame([(1, 10, 1), (2, 10, 1), (3, 10, 2), (4, 11, 1)], "inventory_id long, film_id long, store_id long"),
+        "rental": spark.createDataFrame(
+            [(1, None), (1, D(2000, 1, 2)), (2, D(2000, 1, 3)), (9, None)], "inventory_id long, return_date date"
+        ).withColumn("customer_id", F.lit(7).cast("long")),
+    }
+    rental.register_stock_functions(spark, t)
+    assert sorted(r.inventory_id for r in spark.sql("SELECT * FROM film_in_stock(10, 1)").collect()) == [2]
+    assert [r.inventory_id for r in spark.sql("SELECT * FROM film_not_in_stock(10, 1)").collect()] == [1]
+    assert rental.copy_count(rental.film_in_stock(t), 10, 2) == 1
+    holders = {r.inventory_id: (r.customer_id, r.open_rentals) for r in rental.inventory_holder(t).collect()}
+    assert holders == {1: (7, 1), 2: (None, 0), 3: (None, 0), 4: (None, 0)}
