@@ -116,6 +116,7 @@ def chained_digest(
     cols: Sequence[str],
     algos: Sequence[str] = ("md5",),
     partitions: int | None = None,
+    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Row count and chained digest per group (a bigint ``group`` expression, e.g. a key range).
 
@@ -124,12 +125,19 @@ def chained_digest(
     not depend on storage or partitioning.  Returns one row per group:
     ``__g``, ``records`` and one hex digest column per algorithm.  Needs the
     session's checkpoint folder (see the module notes for the plan).
+
+    ``partitions`` defaults to one per ``rows_per_partition`` rows (at most
+    ``spark.sql.shuffle.partitions``): enough to spread the sort, few enough
+    that a long chain is continued in few steps.
     """
     spark = df.sparkSession
     algos = list(algos)
     tie = [c for c in cols if c not in order]
     sort_exprs = [F.asc_nulls_first(c) for c in [*order, *tie]]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, -(-df.count() // rows_per_partition)))
+    n = partitions
     ordered = (
         df.select(group.cast("long").alias("__g"), *order, *tie, chain_text(cols).alias("__t"))
         .repartitionByRange(n, "__g", *sort_exprs)

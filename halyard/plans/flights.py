@@ -231,12 +231,17 @@ def flight_origin_period_sql(spark: SparkSession, view: str, origin: str = "ORD"
 
 
 def export_flights(flights: DataFrame, json_path: str, json_lz4_path: str, parquet_path: str) -> DataFrame:
-    """Write the parsed flights as JSON lines, LZ4 JSON lines and Parquet; return the Parquet copy."""
+    """Write the parsed flights as Parquet, JSON lines and LZ4 JSON lines; return the Parquet copy.
+
+    The text is parsed once: the Parquet copy is written first and both JSON
+    copies are written from it.
+    """
     spark = flights.sparkSession
-    files.write_json(flights, json_path)
-    files.write_json(flights, json_lz4_path, compression="lz4")
     files.write_parquet(flights, parquet_path)
-    return files.parquet(spark, parquet_path)
+    typed = files.parquet(spark, parquet_path)
+    files.write_json(typed, json_path)
+    files.write_json(typed, json_lz4_path, compression="lz4")
+    return typed
 
 
 def extract_origin(spark: SparkSession, parquet_in: str, parquet_out: str, origin: str = "ORD") -> DataFrame:

@@ -48,9 +48,22 @@ def read_table(
     num_partitions: int | None = None,
     fetch_size: int = 10_000,
 ) -> DataFrame:
-    """A whole remote table; range-split on ``partition_column`` when given."""
+    """A whole remote table; range-split on ``partition_column`` when given.
+
+    Without bounds, the column's minimum and maximum are first read from the
+    database (one small remote aggregate), so the parallel read covers the
+    whole key range whatever the data holds.
+    """
     reader = spark.read.format("jdbc").options(**settings.as_options()).option("dbtable", table)
     reader = reader.option("fetchsize", str(fetch_size))
+    if partition_column is not None and (lower_bound is None or upper_bound is None):
+        lo_hi = read_query(
+            spark, settings, f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi FROM {table}"
+        ).first()
+        if lo_hi is None or lo_hi["lo"] is None:
+            partition_column = None
+        else:
+            lower_bound, upper_bound = int(lo_hi["lo"]), int(lo_hi["hi"]) + 1
     if partition_column is not None:
         reader = (
             reader.option("partitionColumn", partition_column)
