@@ -11,6 +11,7 @@ order-independent alternative for comparing copies however they are stored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,17 +105,29 @@ def load_verification(spark: SparkSession, tables: dict[str, DataFrame], partiti
     """Found manifest: records, whole-table chained MD5 and SHA-1 per table.
 
     See :func:`halyard.operators.checksum.chained_digest` for how the serial
-    chain is spread over range partitions.
+    chain is spread over range partitions.  The tables are digested
+    concurrently (one driver thread each), so one table's serial continuation
+    steps overlap with the others' work.
     """
-    rows = []
-    for name, df in tables.items():
+
+    def digest(item: tuple[str, DataFrame]) -> tuple:
+        name, df = item
         order, cols = CHAIN_SPECS[name]
         n, (md5, sha1) = table_chained_digest(df, order, cols, ["md5", "sha1"], partitions)
-        rows.append((name, n, md5, sha1))
+        return name, n, md5, sha1
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        rows = list(pool.map(digest, tables.items()))
     schema = "table_name string, records bigint, crc_md5 string, crc_sha1 string"
     return spark.createDataFrame(rows, schema)
 
 
+def report_load(found: DataFrame, expected: DataFrame) -> None:
+    """Print the per-table comparison and the two verdict lines (counts, digests)."""
+    reconcile_manifest(found, expected).orderBy("table_name").show(truncate=False)
+    reconcile_summary(found, expected).show(truncate=False)
+
+
 def keep_manifests(found: DataFrame, expected: DataFrame | None, found_table: str = "hr_found_values",
                    expected_table: str = "hr_expected_values") -> None:
     """Keep the found (and expected) manifests as managed tables."""
