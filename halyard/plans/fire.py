@@ -82,13 +82,13 @@ def with_parsed_call_date(calls: DataFrame) -> DataFrame:
 def load_fire_calls(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Read the 28-column CSV, parse CallDate, write Parquet and read it back.
 
-    The parsed rows are cached because the year queries all start from them;
-    the Parquet copy is the form later jobs should read (typed, columnar, with
-    CallDate statistics for pruning).
+    The CSV is parsed once, straight into the Parquet copy.  The copy that is
+    read back is cached, since the yearly queries all start from it; it is the
+    typed, columnar form later jobs should read (CallDate statistics let a
+    year filter skip row groups).
     """
-    parsed = with_parsed_call_date(files.csv_declared(spark, csv_path, FIRE_CALLS_SCHEMA)).cache()
-    files.write_parquet(parsed, parquet_path)
-    return files.parquet(spark, parquet_path)
+    files.write_parquet(with_parsed_call_date(files.csv_declared(spark, csv_path, FIRE_CALLS_SCHEMA)), parquet_path)
+    return files.parquet(spark, parquet_path).cache()
 
 
 def calls_in_year(calls: DataFrame, year: int) -> DataFrame:
