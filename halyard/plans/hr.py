@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from halyard.functions.text import full_name
 from halyard.operators.latest import latest_per_key, rows_at_group_max
-from halyard.sources import files
+from halyard.sources import files, jdbc
+from halyard.sources.jdbc import JdbcSettings
 
 OPEN_END = dt.date(9999, 1, 1)
 
@@ -334,10 +335,8 @@ def hr_employee_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- database round trips
 
-def top_salaries_remote(spark: SparkSession, settings, k: int = 10000) -> DataFrame:
+def top_salaries_remote(spark: SparkSession, settings: JdbcSettings, k: int = 10000) -> DataFrame:
     """Top salary records read through a derived table, so the database sorts and limits."""
-    from halyard.sources import jdbc
-
     sql = (
         "SELECT emp_no, salary, from_date, to_date FROM salaries "
         f"ORDER BY salary DESC, emp_no, from_date, to_date LIMIT {int(k)}"
@@ -345,11 +344,10 @@ def top_salaries_remote(spark: SparkSession, settings, k: int = 10000) -> DataFr
     return jdbc.read_subquery(spark, settings, sql, "top_salaries")
 
 
-def export_top_salaries(top: DataFrame, csv_path: str, settings=None, table: str = "aces") -> DataFrame:
+def export_top_salaries(top: DataFrame, csv_path: str, settings: JdbcSettings | None = None,
+                        table: str = "aces") -> DataFrame:
     """Save the top salary records as Snappy CSV without header, and to ``table`` when a
     database is configured.  The records are cached so both writes reuse them."""
-    from halyard.sources import jdbc
-
     top = top.cache()
     files.write_csv(top, csv_path, header=False, compression="snappy")
     if settings is not None:
@@ -357,15 +355,13 @@ def export_top_salaries(top: DataFrame, csv_path: str, settings=None, table: str
     return top
 
 
-def title_status_remote(spark: SparkSession, settings, title: str = "Senior Engineer",
+def title_status_remote(spark: SparkSession, settings: JdbcSettings, title: str = "Senior Engineer",
                         save_all_as: str = "left_table", save_left_as: str = "left_df") -> DataFrame:
     """Read a title's records through a remote query, mark their status and save them back.
 
     All marked rows replace ``save_all_as``; the ended ones, selected in SQL
     through a named view, replace ``save_left_as``.
     """
-    from halyard.sources import jdbc
-
     raw = jdbc.read_query(spark, settings, "SELECT emp_no, title, from_date, to_date FROM titles")
     marked = title_status(raw, title)
     jdbc.write_table(marked, settings, save_all_as)
@@ -373,8 +369,6 @@ def title_status_remote(spark: SparkSession, settings, title: str = "Senior Engi
     return marked
 
 
-def employee_count_remote(spark: SparkSession, settings, table: str = "employees") -> DataFrame:
+def employee_count_remote(spark: SparkSession, settings: JdbcSettings, table: str = "employees") -> DataFrame:
     """Count a whole remote table and print its schema."""
-    from halyard.sources import jdbc
-
     return employee_count(jdbc.read_table(spark, settings, table))

@@ -27,6 +27,19 @@ class JdbcSettings:
     driver: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_conf(cls, spark: SparkSession, prefix: str = "spark.halyard.jdbc.") -> "JdbcSettings":
+        """Settings from session configuration (``<prefix>url``, ``user``, ``password``, ``driver``),
+        so credentials come from the cluster's configuration or secret handling."""
+
+        def get(key: str) -> str | None:
+            return spark.conf.get(prefix + key, None)
+
+        url = get("url")
+        if not url:
+            raise ValueError(f"no JDBC url configured under {prefix}url")
+        return cls(url=url, user=get("user"), password=get("password"), driver=get("driver"))
+
     def as_options(self) -> dict[str, str]:
         out = {"url": self.url, **self.options}
         if self.user is not None:
