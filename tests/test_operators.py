@@ -183,3 +183,20 @@ def test_range_partitions_and_pruning(spark, tmp_out):
     assert [r.id for r in read.collect()] == [2]
     with pytest.raises(Exception, match="beyond the last range bound"):
         df.select(partitioned.range_part(F.col("d"), bounds, catch_all=False)).collect()
+
+
+def test_period_gaps(spark):
+    from halyard.plans.hr_quality import period_gaps
+
+    rows = [
+        (1, D(2000, 1, 1), D(2001, 1, 1)),
+        (1, D(2001, 1, 1), D(2002, 1, 1)),
+        (1, D(2001, 1, 1), D(2002, 1, 1)),  # repeated row
+        (1, D(2002, 6, 1), D(2003, 1, 1)),  # starts after a gap
+        (2, D(1999, 1, 1), None),
+        (2, D(1999, 5, 1), D(2000, 1, 1)),  # predecessor has no end date
+        (3, None, D(2000, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "emp_no long, from_date date, to_date date")
+    got = sorted(tuple(r) for r in period_gaps(df).collect())
+    assert got == [(1, D(2002, 6, 1), D(2003, 1, 1)), (2, D(1999, 5, 1), D(2000, 1, 1))]
