@@ -129,7 +129,10 @@ def current_manager(dept_manager: DataFrame, employees: DataFrame) -> DataFrame:
     latest = latest_per_key(
         dept_manager.select("dept_no", "emp_no", "from_date"), ["dept_no"], [F.desc("from_date"), F.asc("emp_no")]
     ).select("dept_no", "emp_no")
-    return latest.join(employee_names(employees), on="emp_no", how="left").select(
+    # Name only the managers: narrow the employees to their emp_no values
+    # before resolving repeated rows, instead of naming every employee.
+    managers = employees.join(latest.select("emp_no").distinct(), on="emp_no", how="left_semi")
+    return latest.join(employee_names(managers), on="emp_no", how="left").select(
         "dept_no", "emp_no", F.col("full_name").alias("manager")
     )
 
