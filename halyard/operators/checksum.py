@@ -30,9 +30,11 @@ same on every engine.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,10 @@ from halyard.operators.audit import NULL_TEXT
 
 _HASHES = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256}
 
+# The fold functions below run in Python workers.  Ship this module's code with
+# them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def chain_text(cols: Sequence[str]) -> Column:
     """The columns joined with '#', NULL columns skipped; NULL when every column is NULL."""
