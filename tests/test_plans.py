@@ -215,3 +215,29 @@ def test_stock_table_functions(spark):
     assert rental.copy_count(rental.film_in_stock(t), 10, 2) == 1
     holders = {r.inventory_id: (r.customer_id, r.open_rentals) for r in rental.inventory_holder(t).collect()}
     assert holders == {1: (7, 1), 2: (None, 0), 3: (None, 0), 4: (None, 0)}
+
+
+def test_title_status_ignores_case_and_marks_null_end_as_left(spark):
+    titles = spark.createDataFrame(
+        [(1, "Senior Engineer", D(2000, 1, 1), D(9999, 1, 1)), (2, "senior engineer", D(2000, 1, 1), None),
+         (3, "Senior Engineer", D(1990, 1, 1), D(1995, 1, 1)), (4, "Engineer", D(2000, 1, 1), D(9999, 1, 1))],
+        "emp_no long, title string, from_date date, to_date date",
+    )
+    marked = {r.emp_no: r.status for r in hr.title_status(titles).collect()}
+    assert marked == {1: "current", 2: "left", 3: "left"}
+    assert dict(tuple(r) for r in hr.title_status_counts(titles).collect()) == {"current": 1, "left": 2}
+    assert sorted(r.emp_no for r in hr.title_leavers(spark, titles).collect()) == [2, 3]
+
+
+def test_reconcile_pairs_tables_and_strict_mode(spark):
+    from halyard.plans import hr_verify
+
+    schema = "table_name string, records bigint, crc_md5 string"
+    found = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], schema)
+    expected = spark.createDataFrame([("a", 1, "x"), ("b", 5, "y"), ("d", 1, "w")], schema)
+    loose = {r.table_name: (r.records_match, r.crc_match) for r in hr_verify.reconcile_manifest(found, expected).collect()}
+    assert loose == {"a": ("OK", "ok"), "b": ("not ok", "ok")}
+    strict = {r.table_name: (r.records_match, r.crc_match) for r in hr_verify.reconcile_manifest(found, expected, strict=True).collect()}
+    assert strict["c"] == ("not ok", "not ok") and strict["d"] == ("not ok", "not ok")
+    summary = dict(tuple(r) for r in hr_verify.reconcile_summary(found, expected).collect())
+    assert summary == {"CRC": "OK", "count": "FAIL"}
