@@ -130,10 +130,26 @@ def report_load(found: DataFrame, expected: DataFrame) -> None:
 
 def keep_manifests(found: DataFrame, expected: DataFrame | None, found_table: str = "hr_found_values",
                    expected_table: str = "hr_expected_values") -> None:
-    """Keep the found (and expected) manifests as managed tables."""
+    """Keep the found (and expected) manifests as managed tables.
+
+    The found manifest is saved as a table; the expected table is created with
+    the same schema (``CREATE TABLE ... LIKE``) and filled by position with
+    ``insertInto``, digests it does not list left NULL.
+    """
+    spark = found.sparkSession
     found.write.mode("overwrite").saveAsTable(found_table)
-    if expected is not None:
-        expected.write.mode("overwrite").saveAsTable(expected_table)
+    if expected is None:
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {expected_table}")
+    spark.sql(f"CREATE TABLE {expected_table} LIKE {found_table}")
+    target = spark.table(expected_table).schema
+    rows = expected.select(
+        *[
+            (F.col(f.name) if f.name in expected.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields
+        ]
+    )
+    rows.write.insertInto(expected_table, overwrite=True)
 
 
 def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
