@@ -40,7 +40,9 @@ def start(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = snapshots.latest(spark, table_path, below=batch_id + 1)
+        # Batch n reads version n (written by batch n - 1, or the initial table
+        # for n = 0) and writes version n + 1; a replayed batch rewrites it.
+        current = snapshots.read_version(spark, table_path, batch_id)
         snapshots.write_version(ft.apply_changes(current, batch, null_safe), table_path, batch_id + 1)
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)

@@ -39,7 +39,8 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("version") == version).drop("version")
+    """One version, reading only its own folder."""
+    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/version={version}").drop("version")
 
 
 def latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
