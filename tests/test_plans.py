@@ -241,3 +241,78 @@ def test_reconcile_pairs_tables_and_strict_mode(spark):
     assert strict["c"] == ("not ok", "not ok") and strict["d"] == ("not ok", "not ok")
     summary = dict(tuple(r) for r in hr_verify.reconcile_summary(found, expected).collect())
     assert summary == {"CRC": "OK", "count": "FAIL"}
+
+
+def test_call_types_distinct_flag(spark):
+    calls = spark.createDataFrame(
+        [(1, "01/02/2018", "Fire"), (2, "01/03/2018", "Fire"), (3, "01/04/2018", "Fire "), (4, "01/05/2017", "Other")],
+        "CallNumber int, CallDate string, CallType string",
+    )
+    assert sorted(r.CallType for r in fire.fire_call_types(calls, 2018).collect()) == ["Fire", "Fire "]
+    assert sorted(r.CallType for r in fire.fire_call_types(calls, 2018, distinct=False).collect()) == ["Fire", "Fire", "Fire "]
+
+
+def test_capitalize_first_only_raises_the_first_letter(spark):
+    from halyard.functions.text import capitalize_first
+
+    df = spark.createDataFrame([("MARY ANN",), ("o'neil",), ("",), (None,)], "n string")
+    assert [r.c for r in df.select(capitalize_first(F.col("n")).alias("c")).collect()] == ["Mary ann", "O'neil", "", None]
+
+
+def test_film_list_drops_films_without_cast_or_category(spark):
+    t = {
+        "film": spark.createDataFrame(
+            [(1, "A", None, "0.99", 90, "G"), (2, "B", "d", "1.99", 80, "PG"), (3, "C", "d", "2.99", 70, "G")],
+            "film_id long, title string, description string, rental_rate string, length int, rating string",
+        ).withColumn("rental_rate", F.col("rental_rate").cast("decimal(4,2)")),
+        "actor": spark.createDataFrame([(1, "MARY ANN", "ZED"), (2, "lee", "ABLE")], "actor_id long, first_name string, last_name string"),
+        "film_actor": spark.createDataFrame([(1, 1), (2, 1), (1, 3)], "actor_id long, film_id long"),
+        "category": spark.createDataFrame([(1, "Drama"), (2, "Drama"), (3, "Empty")], "category_id long, name string"),
+        "film_category": spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "film_id long, category_id long"),
+    }
+    rows = {(r.FID, r.category): r.actors for r in rental.film_list(t).collect()}
+    # Film 1 is in two categories named Drama, so each cast entry appears twice.
+    assert rows == {(1, "Drama"): "MARY ANN ZED, MARY ANN ZED, lee ABLE, lee ABLE"}
+    cased = {(r.FID, r.category): r.actors for r in rental.film_list(t, recase=True).collect()}
+    assert cased == {(1, "Drama"): "Lee Able, Lee Able, Mary ann Zed, Mary ann Zed"}
+
+
+def test_rewards_minimums_are_strict(spark):
+    t = {
+        "payment": spark.createDataFrame(
+            [
+                (1, "2.50", dt.datetime(1998, 3, 1)), (1, "2.50", dt.datetime(1998, 3, 31, 23, 59)),  # exactly 2 and 5.00
+                (2, "2.50", dt.datetime(1998, 3, 5)), (2, "2.51", dt.datetime(1998, 3, 6)), (2, "9.00", dt.datetime(1998, 4, 1)),
+            ],
+            "customer_id long, amount string, payment_date timestamp_ntz",
+        ).withColumn("amount", F.col("amount").cast("decimal(5,2)")),
+        "customer": spark.createDataFrame([(1, "a"), (2, "b")], "customer_id long, first_name string"),
+    }
+    assert [r.customer_id for r in rental.rewards(t, 1, 5.00, D(1998, 4, 15), verbose=False).collect()] == [2]
+    assert rental.rewards(t, 2, 5.00, D(1998, 4, 15), verbose=False).count() == 0
+
+
+def test_two_open_rentals_of_one_copy(spark):
+    t = {
+        "inventory": spark.createDataFrame([(1, 10, 1)], "inventory_id long, film_id long, store_id long"),
+        "rental": spark.createDataFrame([(1, None, 9), (1, None, 4)], "inventory_id long, return_date date, customer_id long"),
+    }
+    assert [tuple(r) for r in rental.inventory_holder(t).collect()] == [(1, 4, 2)]
+    assert [tuple(r) for r in rental.inventory_in_stock(t).collect()] == [(1, False)]
+
+
+def test_snappy_csv_round_trip(spark, tmp_out):
+    df = spark.createDataFrame([(1, 100, D(2000, 1, 1), D(2001, 1, 1)), (2, None, D(2000, 2, 1), None)],
+                               "emp_no long, salary int, from_date date, to_date date")
+    files.write_csv(df, tmp_out, header=False, compression="snappy")
+    assert any(name.endswith(".snappy") for name in os.listdir(tmp_out))
+    back = spark.read.schema(df.schema).csv(tmp_out).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_top_k_does_not_depend_on_partitioning(spark):
+    rows = [(i % 17, (i * 7919) % 50, D(2000, 1, 1 + i % 28), D(2001, 1, 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, "emp_no long, salary int, from_date date, to_date date")
+    want = hr.top_salaries(df, 25).collect()
+    for parts in (1, 3, 11):
+        assert hr.top_salaries(df.repartition(parts), 25).collect() == want
