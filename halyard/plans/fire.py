@@ -92,6 +92,13 @@ def load_fire_calls(spark: SparkSession, csv_path: str, parquet_path: str) -> Da
 
 
 def calls_in_year(calls: DataFrame, year: int) -> DataFrame:
+    """Rows whose call date falls in ``year``.
+
+    On MM/dd/yyyy text a cheap suffix test runs first, so only rows that can
+    be in the year are parsed; on a stored timestamp the range reaches the scan.
+    """
+    if isinstance(calls.schema["CallDate"].dataType, T.StringType):
+        calls = calls.where(F.col("CallDate").endswith(f"/{year:04d}"))
     return calls.where(in_year(call_time(calls), year))
 
 
