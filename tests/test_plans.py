@@ -316,3 +316,26 @@ def test_top_k_does_not_depend_on_partitioning(spark):
     want = hr.top_salaries(df, 25).collect()
     for parts in (1, 3, 11):
         assert hr.top_salaries(df.repartition(parts), 25).collect() == want
+
+
+def test_origin_extract_pushes_the_airport_to_the_scan(spark, tmp_out, flight_rows):
+    flights.export_flights(flight_rows, f"{tmp_out}/j", f"{tmp_out}/jl", f"{tmp_out}/p")
+    kept = spark.read.parquet(f"{tmp_out}/p").where(F.col("origin") == "ORD")
+    assert "EqualTo(origin,ORD)" in _plan(kept)
+    out = flights.extract_origin(spark, f"{tmp_out}/p", f"{tmp_out}/o")
+    assert out.count() == 7 and out.where(F.col("origin") != "ORD").count() == 0
+
+
+def test_jdbc_settings_come_from_configuration(spark):
+    from halyard.sources.jdbc import JdbcSettings
+
+    spark.conf.set("spark.halyard.jdbc.url", "jdbc:example://db/hr")
+    spark.conf.set("spark.halyard.jdbc.user", "reader")
+    try:
+        settings = JdbcSettings.from_conf(spark)
+        assert settings.as_options() == {"url": "jdbc:example://db/hr", "user": "reader"}
+    finally:
+        spark.conf.unset("spark.halyard.jdbc.url")
+        spark.conf.unset("spark.halyard.jdbc.user")
+    with pytest.raises(ValueError):
+        JdbcSettings.from_conf(spark)
