@@ -212,7 +212,9 @@ def customer_balance(t: Tables, as_of: dt.datetime) -> DataFrame:
     even when the return is after ``as_of``, and are 0 while not returned.
     Payments up to ``as_of`` are subtracted.  Exact decimal(18,2), uncapped.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    # The cut-off is a wall-clock time, like the rental timestamps: build it from
+    # text so no time-zone conversion applies.
+    cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     rentals = (
         t["rental"]
         .where(F.col("rental_date") <= cutoff)
