@@ -182,19 +182,21 @@ def full_departments(departments: DataFrame, dept_manager: DataFrame, employees:
     ).select("dept_no", "dept_name", "manager")
 
 
-def register_sql_functions(spark: SparkSession, employees: DataFrame, dept_emp: DataFrame, departments: DataFrame) -> None:
-    """Make the lookups callable from SQL by emp_no.
+def register_name_function(spark: SparkSession, employees: DataFrame) -> None:
+    """SQL function ``employee_name(emp_no)`` over a prepared view with one name per emp_no.
 
-    ``employee_name(emp_no)``, ``employee_dept_no(emp_no)`` and
-    ``employee_dept_name(emp_no)`` read prepared views with one row per emp_no;
-    Spark plans each call as a left join to its view.
+    Spark plans each call as a left join to the view.
     """
     employee_names(employees).createOrReplaceTempView("hr_employee_names_v")
-    employee_dept(dept_emp, departments).createOrReplaceTempView("hr_employee_dept_v")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION employee_name(e BIGINT) RETURNS STRING "
         "RETURN SELECT max(full_name) FROM hr_employee_names_v WHERE emp_no = e"
     )
+
+
+def register_dept_functions(spark: SparkSession, dept_emp: DataFrame, departments: DataFrame) -> None:
+    """SQL functions ``employee_dept_no(emp_no)`` and ``employee_dept_name(emp_no)``."""
+    employee_dept(dept_emp, departments).createOrReplaceTempView("hr_employee_dept_v")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION employee_dept_no(e BIGINT) RETURNS STRING "
         "RETURN SELECT max(dept_no) FROM hr_employee_dept_v WHERE emp_no = e"
@@ -205,6 +207,13 @@ def register_sql_functions(spark: SparkSession, employees: DataFrame, dept_emp:
     )
 
 
+def register_sql_functions(spark: SparkSession, employees: DataFrame, dept_emp: DataFrame, departments: DataFrame) -> None:
+    """Make the lookups callable from SQL by emp_no: ``employee_name``,
+    ``employee_dept_no`` and ``employee_dept_name``."""
+    register_name_function(spark, employees)
+    register_dept_functions(spark, dept_emp, departments)
+
+
 # ---------------------------------------------------------------- titles
 
 HR_TITLE_STATUS_SQL = """
@@ -286,12 +295,14 @@ def hr_current_dept_emp_job(spark: SparkSession, root: str) -> DataFrame:
 
 def hr_employee_dept_job(spark: SparkSession, root: str) -> DataFrame:
     dept_emp, departments = _t(spark, root, "dept_emp"), _t(spark, root, "departments")
-    register_sql_functions(spark, _t(spark, root, "employees"), dept_emp, departments)
+    register_dept_functions(spark, dept_emp, departments)
     return employee_dept(dept_emp, departments)
 
 
 def hr_employee_name_job(spark: SparkSession, root: str) -> DataFrame:
-    return employee_name(_t(spark, root, "employees"))
+    employees = _t(spark, root, "employees")
+    register_name_function(spark, employees)
+    return employee_name(employees)
 
 
 def hr_current_manager_job(spark: SparkSession, root: str) -> DataFrame:
