@@ -39,3 +39,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path below the checkpoint folder for ``label``."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scans split files into ``target_partition_bytes`` pieces; shuffles start
+    with about one partition per piece of input (at least 200) and adaptive
+    execution coalesces them toward the same advisory size, so a partition of
+    a large join or aggregation fits in an executor's memory and small stages
+    do not pay for empty tasks.
+    """
+    pieces = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(pieces),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
+    }
