@@ -41,19 +41,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def sizing_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+def sizing_conf(input_bytes: int, split_bytes: int = 256 * 1024 * 1024,
+                shuffle_bytes_per_input: int = 2 * 1024**3, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
     """Partition settings for an input of ``input_bytes``.
 
-    Scans split files into ``target_partition_bytes`` pieces; shuffles start
-    with about one partition per piece of input (at least 200) and adaptive
-    execution coalesces them toward the same advisory size, so a partition of
-    a large join or aggregation fits in an executor's memory and small stages
-    do not pay for empty tasks.
+    Scans split files into ``split_bytes`` pieces.  Shuffles start with one
+    partition per ``shuffle_bytes_per_input`` of input (between 200 and
+    ``max_shuffle_partitions``): the data that crosses a shuffle is a
+    projection, usually partially aggregated, so it is far smaller than the
+    input, and map tasks x reduce partitions shuffle blocks must stay
+    manageable.  Adaptive execution then coalesces small partitions toward
+    ``split_bytes`` and splits skewed ones.
     """
-    pieces = max(200, -(-input_bytes // target_partition_bytes))
+    pieces = min(max_shuffle_partitions, max(200, -(-input_bytes // shuffle_bytes_per_input)))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(pieces),
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
     }
