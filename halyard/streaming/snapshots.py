@@ -1,10 +1,10 @@
 """Versioned Parquet snapshots written by streaming micro-batches.
 
-Each micro-batch writes the table's next version as partition
-``version=<batch_id + 1>`` with dynamic partition overwrite, so replaying a
-batch after a failure rewrites the same version instead of adding a second
-one, and a version becomes visible only when its write commits.  Version 0 is
-the initial table.  Readers take the greatest committed version.
+Each micro-batch writes the table's next version to its own folder
+``version=<batch_id + 1>`` (a partition of the table when read whole), so
+replaying a batch after a failure rewrites the same version instead of
+adding a second one.  An empty version still gets a file holding the schema.
+Version 0 is the initial table.  Readers take the greatest version.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"/version=(\d+)/")
 
@@ -29,18 +28,12 @@ def versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    (
-        df.withColumn("version", F.lit(version))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     """One version, reading only its own folder."""
-    return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/version={version}").drop("version")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
 
 
 def latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:

@@ -89,3 +89,16 @@ def test_film_text_stream_applies_changes_once_in_order(spark, tmp_out):
     batch = spark.createDataFrame([_change("update", (2, "B", None), (2, "B", "restored"))], ft.CHANGE_SCHEMA)
     safe = sorted(tuple(r) for r in ft.apply_changes(start, batch, null_safe=True).collect())
     assert safe == [(1, "A", "x"), (2, "B", "restored"), (3, "C", "z")]
+
+
+def test_snapshot_versions_survive_empty_tables(spark, tmp_out):
+    from halyard.streaming import snapshots
+
+    df = spark.createDataFrame([(1, "a")], "film_id long, title string")
+    snapshots.write_version(df, tmp_out, 0)
+    snapshots.write_version(df.where("film_id < 0"), tmp_out, 1)
+    assert snapshots.versions(spark, tmp_out) == [0, 1]
+    assert snapshots.read_version(spark, tmp_out, 1).count() == 0
+    assert snapshots.latest(spark, tmp_out).columns == ["film_id", "title"]
+    snapshots.write_version(df, tmp_out, 1)
+    assert snapshots.latest(spark, tmp_out).count() == 1
