@@ -1 +1,6 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs.
+
+* ``iot_country_co2`` - per-country reading counts and mean CO2, each reading once.
+* ``film_text_sync``  - the film-text table kept in step with a change feed.
+* ``snapshots``       - versioned Parquet tables written by micro-batches.
+"""
