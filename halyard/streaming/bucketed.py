@@ -1,0 +1,93 @@
+"""Bucketed, versioned Parquet tables: a micro-batch rewrites only the buckets it touches.
+
+Rows are spread over ``buckets`` by a hash of the key.  Writing version ``v``
+of some buckets creates ``bucket=<k>/version=<v>`` folders (dynamic partition
+overwrite, so writing the same version again replaces it); a bucket's content
+is its folder with the greatest version (up to the version asked for).  Every
+written bucket folder holds one marker row (``__live`` false), so a bucket
+that a batch empties still has a folder saying so.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LIVE = "__live"
+_FOLDER = re.compile(r"/bucket=(\d+)/version=(\d+)/")
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
+def folders(spark: SparkSession, path: str) -> dict[int, list[int]]:
+    """Written versions per bucket (empty when nothing is written yet)."""
+    try:
+        listed = spark.read.parquet(path).inputFiles()
+    except Exception as err:  # no table yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return {}
+        raise
+    out: dict[int, set[int]] = {}
+    for f in listed:
+        m = _FOLDER.search(f)
+        if m:
+            out.setdefault(int(m.group(1)), set()).add(int(m.group(2)))
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def write(df: DataFrame, path: str, key: str, version: int, buckets: int, touched: Iterable[int] | None = None) -> None:
+    """Write ``df`` as ``version`` of the buckets in ``touched`` (all buckets when None).
+
+    Every row of ``df`` must fall in a touched bucket.
+    """
+    spark = df.sparkSession
+    marks = sorted(set(range(buckets) if touched is None else touched))
+    rows = df.withColumn("bucket", bucket_of(F.col(key), buckets)).withColumn(LIVE, F.lit(True))
+    markers = spark.createDataFrame([(k,) for k in marks], "bucket int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields],
+        "bucket",
+        F.lit(False).alias(LIVE),
+    )
+    (
+        rows.unionByName(markers)
+        .withColumn("version", F.lit(version))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket", "version")
+        .parquet(path)
+    )
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType, up_to: int | None = None,
+         only: Iterable[int] | None = None) -> DataFrame:
+    """The table as of ``up_to`` (latest when None), restricted to buckets ``only`` when given."""
+    wanted = None if only is None else set(only)
+    paths = []
+    for k, versions in sorted(folders(spark, path).items()):
+        if wanted is not None and k not in wanted:
+            continue
+        usable = [v for v in versions if up_to is None or v <= up_to]
+        if usable:
+            paths.append(f"{path.rstrip('/')}/bucket={k}/version={usable[-1]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.option("basePath", path)
+        .parquet(*paths)
+        .where(F.col(LIVE))
+        .select(*[f.name for f in schema.fields])
+    )
+
+
+def touched_buckets(keys: DataFrame, buckets: int) -> list[int]:
+    """Buckets of the non-NULL values in the single column of ``keys`` (at most ``buckets`` values)."""
+    c = F.col(keys.columns[0])
+    return sorted(
+        r["b"] for r in keys.where(c.isNotNull()).select(bucket_of(c, buckets).alias("b")).distinct().collect()
+    )

@@ -1,26 +1,40 @@
 """Keep the film-text table in step with a stream of film changes.
 
 The change feed is read as a file stream; every micro-batch is merged into
-the table with :func:`halyard.plans.film_text.apply_changes` and written as
-the table's next version (see :mod:`halyard.streaming.snapshots`).  Progress is
-kept in the checkpoint folder: after a stop or failure the query resumes at
-the first batch not committed, and a replayed batch rewrites its own version
-from the version before it, so no change is applied twice.
+the table with :func:`halyard.plans.film_text.apply_changes`.  The table is
+bucketed by film id and versioned (see :mod:`halyard.streaming.bucketed`):
+batch ``n`` reads, for the buckets its changes touch, the latest version up to
+``n`` and writes those buckets as version ``n + 1``; untouched buckets are not
+rewritten.  Progress is kept in the checkpoint folder: after a stop or
+failure the query resumes at the first batch not committed, and a replayed
+batch rewrites its own version from the versions before it, so no change is
+applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from halyard.plans import film_text as ft
-from halyard.streaming import snapshots
+from halyard.streaming import bucketed
 
+SCHEMA = T.StructType(
+    [
+        T.StructField("film_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
 
-def initialize(film_text: DataFrame, table_path: str) -> None:
+
+def initialize(film_text: DataFrame, table_path: str, buckets: int = 64) -> None:
     """Write the starting table as version 0 unless the table already has versions."""
-    if not snapshots.versions(film_text.sparkSession, table_path):
-        snapshots.write_version(film_text, table_path, 0)
+    if not bucketed.folders(film_text.sparkSession, table_path):
+        rows = film_text.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA.fields])
+        bucketed.write(rows, table_path, "film_id", 0, buckets)
 
 
 def start(
@@ -31,8 +45,9 @@ def start(
     files_per_batch: int = 1,
     null_safe: bool = False,
     trigger_once_available: bool = True,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Start the sync query; returns the running query."""
+    """Start the sync query; returns the running query.  ``buckets`` must match the table's."""
     feed = (
         spark.readStream.schema(ft.CHANGE_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_batch))
@@ -40,10 +55,13 @@ def start(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Batch n reads version n (written by batch n - 1, or the initial table
-        # for n = 0) and writes version n + 1; a replayed batch rewrites it.
-        current = snapshots.read_version(spark, table_path, batch_id)
-        snapshots.write_version(ft.apply_changes(current, batch, null_safe), table_path, batch_id + 1)
+        ids = batch.select(F.explode(F.array("old_film_id", "new_film_id")).alias("film_id"))
+        touched = bucketed.touched_buckets(ids, buckets)
+        if not touched:
+            return
+        current = bucketed.read(spark, table_path, SCHEMA, up_to=batch_id, only=touched)
+        merged = ft.apply_changes(current, batch, null_safe)
+        bucketed.write(merged, table_path, "film_id", batch_id + 1, buckets, touched)
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     if trigger_once_available:
@@ -53,4 +71,4 @@ def start(
 
 def current(spark: SparkSession, table_path: str) -> DataFrame:
     """The film-text table as of the last committed batch."""
-    return snapshots.latest(spark, table_path)
+    return bucketed.read(spark, table_path, SCHEMA)

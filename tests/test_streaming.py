@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from halyard.plans import film_text as ft
 from halyard.sources.schemas import IOT_SCHEMA
+from halyard.streaming.control import stop_between_batches
 from halyard.streaming import film_text_sync, iot_country_co2
 
 
@@ -78,9 +79,7 @@ def test_film_text_stream_applies_changes_once_in_order(spark, tmp_out):
     _write_feed(feed, [_changes_table(b) for b in batches])
     film_text_sync.initialize(start, table)
     q = film_text_sync.start(spark, feed, table, ckpt, trigger_once_available=False)
-    while q.lastProgress is None:
-        time.sleep(0.1)
-    q.stop()
+    stop_between_batches(q, spark)
     film_text_sync.start(spark, feed, table, ckpt).awaitTermination()
     film_text_sync.start(spark, feed, table, ckpt).awaitTermination()  # nothing new: no change
     got = sorted(tuple(r) for r in film_text_sync.current(spark, table).collect())
@@ -102,3 +101,24 @@ def test_snapshot_versions_survive_empty_tables(spark, tmp_out):
     assert snapshots.latest(spark, tmp_out).columns == ["film_id", "title"]
     snapshots.write_version(df, tmp_out, 1)
     assert snapshots.latest(spark, tmp_out).count() == 1
+
+
+def test_bucketed_versions_rewrite_only_touched_buckets(spark, tmp_out):
+    from pyspark.sql import types as T
+
+    from halyard.streaming import bucketed
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    rows = spark.createDataFrame([(i, f"v{i}") for i in range(20)], schema)
+    bucketed.write(rows, tmp_out, "k", 0, buckets=4)
+    assert sorted(bucketed.folders(spark, tmp_out)) == [0, 1, 2, 3]
+    b7 = bucketed.touched_buckets(spark.createDataFrame([(7,), (None,)], "k long"), 4)
+    mine = bucketed.read(spark, tmp_out, schema, up_to=0, only=b7)
+    emptied = mine.where("k < 0")  # every row of the touched bucket deleted
+    bucketed.write(emptied, tmp_out, "k", 1, buckets=4, touched=b7)
+    left = sorted(r.k for r in bucketed.read(spark, tmp_out, schema).collect())
+    gone = sorted(r.k for r in mine.collect())
+    assert 7 in gone and left == sorted(set(range(20)) - set(gone))
+    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, up_to=0).collect()) == list(range(20))
+    bucketed.write(emptied, tmp_out, "k", 1, buckets=4, touched=b7)  # replaying a version changes nothing
+    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema).collect()) == left
