@@ -30,7 +30,7 @@ SCHEMA = T.StructType(
 )
 
 
-def initialize(film_text: DataFrame, table_path: str, buckets: int = 64) -> None:
+def initialize(film_text: DataFrame, table_path: str, buckets: int = 16) -> None:
     """Write the starting table as version 0 unless the table already has versions."""
     if not bucketed.folders(film_text.sparkSession, table_path):
         rows = film_text.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA.fields])
@@ -45,7 +45,7 @@ def start(
     files_per_batch: int = 1,
     null_safe: bool = False,
     trigger_once_available: bool = True,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Start the sync query; returns the running query.  ``buckets`` must match the table's."""
     feed = (
