@@ -25,18 +25,34 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def folders(spark: SparkSession, path: str) -> dict[int, list[int]]:
-    """Written versions per bucket (empty when nothing is written yet)."""
-    try:
-        listed = spark.read.parquet(path).inputFiles()
-    except Exception as err:  # no table yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+def folders(spark: SparkSession, path: str, only: Iterable[int] | None = None) -> dict[int, list[int]]:
+    """Written versions per bucket (empty when nothing is written yet).
+
+    With ``only``, just those buckets' folders are listed; if one of them does
+    not exist the whole table is listed instead.
+    """
+    base = path.rstrip("/")
+    listed = None
+    if only is not None:
+        dirs = [f"{base}/bucket={k}" for k in sorted(set(only))]
+        if not dirs:
             return {}
-        raise
+        try:
+            listed = spark.read.option("basePath", base).parquet(*dirs).inputFiles()
+        except Exception:  # a bucket folder is missing: list everything below
+            listed = None
+    if listed is None:
+        try:
+            listed = spark.read.parquet(base).inputFiles()
+        except Exception as err:  # no table yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return {}
+            raise
+    wanted = None if only is None else set(only)
     out: dict[int, set[int]] = {}
     for f in listed:
         m = _FOLDER.search(f)
-        if m:
+        if m and (wanted is None or int(m.group(1)) in wanted):
             out.setdefault(int(m.group(1)), set()).add(int(m.group(2)))
     return {k: sorted(v) for k, v in out.items()}
 
@@ -69,7 +85,7 @@ def read(spark: SparkSession, path: str, schema: T.StructType, up_to: int | None
     """The table as of ``up_to`` (latest when None), restricted to buckets ``only`` when given."""
     wanted = None if only is None else set(only)
     paths = []
-    for k, versions in sorted(folders(spark, path).items()):
+    for k, versions in sorted(folders(spark, path, wanted).items()):
         if wanted is not None and k not in wanted:
             continue
         usable = [v for v in versions if up_to is None or v <= up_to]

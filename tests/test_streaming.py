@@ -122,3 +122,17 @@ def test_bucketed_versions_rewrite_only_touched_buckets(spark, tmp_out):
     assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, up_to=0).collect()) == list(range(20))
     bucketed.write(emptied, tmp_out, "k", 1, buckets=4, touched=b7)  # replaying a version changes nothing
     assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema).collect()) == left
+
+
+def test_bucketed_listing_falls_back_when_a_bucket_folder_is_missing(spark, tmp_out):
+    from pyspark.sql import types as T
+
+    from halyard.streaming import bucketed
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    rows = spark.createDataFrame([(i, "x") for i in range(8)], schema)
+    bucketed.write(rows, tmp_out, "k", 0, buckets=2)
+    # A bucket number the table was never written with: its folder does not exist.
+    found = bucketed.folders(spark, tmp_out, only=[0, 5])
+    assert found == {0: [0]}
+    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, only=[0, 1]).collect()) == list(range(8))
