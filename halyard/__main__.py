@@ -1,7 +1,7 @@
 """Command-line entry: ``spark-submit -m halyard <job> <input> [output]`` or ``python -m halyard ...``.
 
 Jobs that read delivered files take the file (or folder) as the program
-argument, as the original batch scripts did:
+argument:
 
     candy <csv>                    totals per state and colour, and the group count
     candy-state <csv> [state]      totals per colour for one state (default CA)

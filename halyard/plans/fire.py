@@ -137,7 +137,7 @@ def fire_busiest_neighborhoods(calls: DataFrame, year: int = 2018, k: int = 20)
 def fire_response_delay(calls: DataFrame, year: int = 2018, k: int = 15, worst_first: bool = False) -> DataFrame:
     """Neighbourhoods by mean Delay in ``year``.
 
-    ``worst_first=False`` is the ascending order the original report used
+    ``worst_first=False`` is the report's ascending order
     (the lowest delays first, NULL first); ``worst_first=True`` gives the
     highest delays first, NULL last.
     """

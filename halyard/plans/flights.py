@@ -129,7 +129,7 @@ def flight_top_delays(flights: DataFrame, k: int = 10, numeric: bool = False) ->
     """The ``k`` flights with the greatest positive delay, labelled winter and holiday.
 
     ``numeric=False`` orders by the delay text (code points, so ``'99'`` ranks
-    above ``'1642'``), as the original report did; ``numeric=True`` orders by
+    above ``'1642'``), the report's long-standing order; ``numeric=True`` orders by
     minutes.  Remaining columns break ties.  Spark keeps a top-``k`` per task
     and merges them, so no full sort happens.
     """
@@ -165,7 +165,7 @@ def flight_delay_bands(flights: DataFrame, close_gaps: bool = False) -> DataFram
     """Label every flight with its delay band.
 
     With ``close_gaps=False`` the bands are open at both ends, as in the
-    original report, so delays of exactly 60, 120 or 360 minutes and unknown
+    report's definition, so delays of exactly 60, 120 or 360 minutes and unknown
     delays fall through to ``Early``.  ``close_gaps=True`` makes the upper
     bounds inclusive and leaves unknown delays unlabelled.
     """
