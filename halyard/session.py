@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for.  Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins into
 # broadcast joins only once the runtime size of a side is known to be small.
+# Streaming state lives in RocksDB, so large de-duplication state spills to
+# local disk instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
