@@ -339,3 +339,23 @@ def test_jdbc_settings_come_from_configuration(spark):
         spark.conf.unset("spark.halyard.jdbc.user")
     with pytest.raises(ValueError):
         JdbcSettings.from_conf(spark)
+
+
+def test_command_line_runs_a_table_job(spark, data_dir, capsys):
+    from halyard.__main__ import main
+
+    main(["tables", _sf(data_dir, "sf0.001"), "fire.fire_busiest_months_job", "--rows", "3"])
+    out = capsys.readouterr().out
+    assert "CallMonth" in out and "CountOfCallNumber" in out
+
+
+def test_command_line_reads_a_candy_csv(spark, tmp_out, capsys):
+    from halyard.__main__ import main
+
+    # Made-up candy counts for the test.
+    path = os.path.join(tmp_out, "candy.csv")
+    with open(path, "w") as fh:
+        fh.write("State,Color,Count\nCA,Red,3\nCA,Red,4\nTX,Blue,1\n")
+    main(["candy", path])
+    out = capsys.readouterr().out
+    assert "groups: 2" in out and "|   CA|  Red|    7|" in out
