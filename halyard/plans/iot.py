@@ -108,3 +108,42 @@ def iot_country_profile_job(spark: SparkSession, root: str) -> DataFrame:
 IOT_READINGS_LOAD_SQL = """
 SELECT * FROM iot_readings
 """
+
+
+def celsius(temp: str = "temp", scale: str = "scale"):
+    """Temperature in Celsius: Fahrenheit readings converted, others taken as Celsius."""
+    t = F.col(temp).cast("double")
+    return F.when(F.col(scale) == "Fahrenheit", (t - 32.0) * 5.0 / 9.0).otherwise(t)
+
+
+def iot_country_profile_celsius(readings: DataFrame) -> DataFrame:
+    """Mean temperature (in Celsius), CO2 and humidity per country, hottest first.
+
+    Unlike :func:`iot_country_profile`, readings reported in Fahrenheit are
+    converted before averaging, so countries with such devices are not
+    ranked hotter than they are.
+    """
+    return (
+        readings.groupBy("cn")
+        .agg(
+            F.avg(celsius()).alias("avg_temperature_c"),
+            F.avg("c02_level").alias("avg_co2_level"),
+            F.avg("humidity").alias("avg_humidity"),
+        )
+        .orderBy(F.desc_nulls_last("avg_temperature_c"), F.asc_nulls_first("cn"))
+    )
+
+
+def iot_country_profile_celsius_job(spark: SparkSession, root: str) -> DataFrame:
+    return iot_country_profile_celsius(_readings(spark, root))
+
+
+# Reference SQL (DuckDB) for the Celsius profile.
+IOT_COUNTRY_PROFILE_CELSIUS_SQL = """
+SELECT cn,
+       avg(CASE WHEN scale = 'Fahrenheit' THEN (CAST("temp" AS DOUBLE) - 32.0) * 5.0 / 9.0
+                ELSE CAST("temp" AS DOUBLE) END) AS avg_temperature_c,
+       avg(c02_level) AS avg_co2_level, avg(humidity) AS avg_humidity
+FROM iot_readings
+GROUP BY cn ORDER BY avg_temperature_c DESC NULLS LAST, cn ASC NULLS FIRST
+"""

@@ -359,3 +359,13 @@ def test_command_line_reads_a_candy_csv(spark, tmp_out, capsys):
     main(["candy", path])
     out = capsys.readouterr().out
     assert "groups: 2" in out and "|   CA|  Red|    7|" in out
+
+
+def test_celsius_profile_converts_fahrenheit(spark):
+    readings = spark.createDataFrame(
+        [("A", 20, "Celsius", 1000, 50), ("A", 86, "Fahrenheit", 1100, 60), ("B", None, "Celsius", None, None)],
+        "cn string, temp long, scale string, c02_level long, humidity long",
+    )
+    rows = [tuple(r) for r in iot.iot_country_profile_celsius(readings).collect()]
+    assert rows == [("A", 25.0, 1050.0, 55.0), ("B", None, None, None)]
+    assert [r.avg_temperature for r in iot.iot_country_profile(readings).collect()] == [53.0, None]
