@@ -369,3 +369,27 @@ def test_celsius_profile_converts_fahrenheit(spark):
     rows = [tuple(r) for r in iot.iot_country_profile_celsius(readings).collect()]
     assert rows == [("A", 25.0, 1050.0, 55.0), ("B", None, None, None)]
     assert [r.avg_temperature for r in iot.iot_country_profile(readings).collect()] == [53.0, None]
+
+
+def test_sales_reports_drop_broken_links_and_count_each_category(spark):
+    dec = "decimal(5,2)"
+    t = {
+        "payment": spark.createDataFrame(
+            [(1, 10, "1.00"), (2, 11, "2.00"), (3, None, "4.00"), (4, 99, "8.00")], "payment_id long, rental_id long, amount string"
+        ).withColumn("amount", F.col("amount").cast(dec)),
+        "rental": spark.createDataFrame([(10, 100), (11, 101)], "rental_id long, inventory_id long"),
+        "inventory": spark.createDataFrame([(100, 1, 1), (101, 2, 2)], "inventory_id long, film_id long, store_id long"),
+        "film": spark.createDataFrame([(1,), (2,)], "film_id long"),
+        "film_category": spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "film_id long, category_id long"),
+        "category": spark.createDataFrame([(1, "Drama"), (2, "Comedy")], "category_id long, name string"),
+        "store": spark.createDataFrame([(1, 7, 50), (2, 8, 51)], "store_id long, manager_staff_id long, address_id long"),
+        "address": spark.createDataFrame([(50, 5), (51, 6)], "address_id long, city_id long"),
+        "city": spark.createDataFrame([(5, "Lyon", 1), (6, "Oslo", 2)], "city_id long, city string, country_id long"),
+        "country": spark.createDataFrame([(1, "France")], "country_id long, country string"),
+        "staff": spark.createDataFrame([(7, "Ann", "Lee"), (8, "Bo", "Ek")], "staff_id long, first_name string, last_name string"),
+    }
+    # Payment 3 has no rental and payment 4 an unknown one; store 2's city has no country.
+    by_store = [(r.store, r.manager, str(r.total_sales)) for r in rental.sales_by_store(t).collect()]
+    assert by_store == [("Lyon,France", "Ann Lee", "1.00")]
+    by_category = [(r.category, str(r.total_sales)) for r in rental.sales_by_category(t).collect()]
+    assert by_category == [("Drama", "3.00"), ("Comedy", "1.00")]
