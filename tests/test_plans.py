@@ -393,3 +393,21 @@ def test_sales_reports_drop_broken_links_and_count_each_category(spark):
     assert by_store == [("Lyon,France", "Ann Lee", "1.00")]
     by_category = [(r.category, str(r.total_sales)) for r in rental.sales_by_category(t).collect()]
     assert by_category == [("Drama", "3.00"), ("Comedy", "1.00")]
+
+
+def test_headcount_counts_former_staff_and_ignores_unknown_departments(spark):
+    dept_emp = spark.createDataFrame(
+        [
+            (1, "d1", D(1990, 1, 1), D(9999, 1, 1)),
+            (2, "d1", D(1990, 1, 1), D(1995, 1, 1)),  # left in 1995, still counted
+            (3, "d9", D(1990, 1, 1), D(9999, 1, 1)),  # department unknown
+            (4, "d2", D(1991, 1, 1), D(1992, 1, 1)),
+            (4, "d1", D(1992, 1, 1), D(9999, 1, 1)),
+        ],
+        "emp_no long, dept_no string, from_date date, to_date date",
+    )
+    departments = spark.createDataFrame([("d1", "Sales"), ("d2", "Legal"), ("d3", "Empty")], "dept_no string, dept_name string")
+    managers = spark.createDataFrame([(1, "d1", D(1990, 1, 1), D(9999, 1, 1))], "emp_no long, dept_no string, from_date date, to_date date")
+    employees = spark.createDataFrame([(1, "Ann", "Lee")], "emp_no long, first_name string, last_name string")
+    rows = [tuple(r) for r in hr.department_headcount(dept_emp, departments, managers, employees, rollup=True).collect()]
+    assert rows == [("d1", "Sales", "Ann Lee", 3), (None, None, None, 3)]
