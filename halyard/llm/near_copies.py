@@ -13,11 +13,11 @@ on a coordinate with a probability equal to their similarity.
 
 Joins.  Texts with the same windows are one class from the start.  The others
 meet where all ``ROWS`` coordinates of a band agree.  No bucket lists its
-pairs: every member is compared with two members of the bucket, which differ
-from band to band, so a group of any size is tied together by a number of
-comparisons proportional to its size.  Buckets that still hold members of
-different groups are compared again with other members, until a pass finds no
-new link.  Links are kept where the signatures' agreement shows the similarity.
+pairs: every member is compared with one member of the bucket, which is
+another one in most bands, so a group of any size is tied together by a number
+of comparisons proportional to its size.  Buckets that still hold members of
+different groups are compared again through other members, until a turn finds
+no new link.  Links are kept where the signatures' agreement shows the similarity.
 Groups are the connected components of the links, found by repeated joins.
 
 Words are lower-cased.  A text of fewer than five words is one window.  A text
@@ -155,8 +155,8 @@ def agreement(left: list[bytes], right: list[bytes]) -> np.ndarray:
     return (equal / SIZE - 1 / 16) / (15 / 16)
 
 
-def _similar(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sketches show a similarity of at least :data:`SIMILAR`."""
+def _similar(pairs: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose sketches show a similarity of at least ``least``."""
     both = (
         pairs.join(sketch.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
         .join(sketch.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
@@ -165,23 +165,24 @@ def _similar(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = agreement(batch.column(2).to_pylist(), batch.column(3).to_pylist()) >= SIMILAR - DOUBT
+            alike = agreement(batch.column(2).to_pylist(), batch.column(3).to_pylist()) >= least
             yield batch.select([0, 1]).filter(pa.array(alike))
 
     return both.mapInArrow(check, "a long, b long")
 
 
 def _candidates(bucketed: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a > b) of each bucket's members with two of them, others for every bucket and turn."""
-    mask = F.xxhash64("band", F.lit(turn))
-    order = F.col("id").bitwiseXOR(mask)  # reversible, so that the chosen id can be read from the minimum
+    """Distinct pairs (a > b) of each bucket's members with the first of them, in an order of ids that differs per turn.
+
+    The order is the same for all buckets, so the members of a large group meet few others.
+    """
+    mask = F.xxhash64(F.lit(turn))  # XOR is reversible: the chosen id can be read from the minimum
     chosen = (
-        bucketed.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low != high")
-        .select("band", F.col("low").bitwiseXOR(mask).alias("one"), F.col("high").bitwiseXOR(mask).alias("two"))
+        bucketed.groupBy("band").agg(F.min(F.col("id").bitwiseXOR(mask)).alias("low"))
+        .select("band", F.col("low").bitwiseXOR(mask).alias("other"))
     )
-    pair = F.explode(F.array("one", "two"))
     return (
-        bucketed.join(chosen, "band").select("id", pair.alias("other")).where("id != other")
+        bucketed.join(chosen, "band").where("id != other")
         .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
     )
 
@@ -204,13 +205,14 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` are pairs (a, b) with a > b.  The number of steps grows with the
     logarithm of a component's size.
     """
-    previous = None
-    while True:
+    edges, previous = saved(edges, "near-copies-components"), None
+    while not edges.isEmpty():
         edges = saved(_star(_star(edges, True), False), "near-copies-components")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == previous or not state[0]:
-            return edges
+        if state == previous:
+            break
         previous = state
+    return edges
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,20 +225,30 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     one_each = all_sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     bucketed = one_each.select("id", F.explode("bands").alias("band"))
     crowded = saved(bucketed.join(bucketed.groupBy("band").count().where("count > 1"), "band", "left_semi"), "near-copies-buckets")
-    links, turn = saved(_similar(_candidates(crowded, 0), one_each), "near-copies-links"), 0
-    groups = components(links)
+    groups, turn = components(_similar(_candidates(crowded, 0), one_each, SIMILAR - DOUBT)), 0
     while True:
         turn += 1
-        label = crowded.join(groups.toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
-        mixed = label.groupBy("band").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low != high")
-        found = saved(_similar(_candidates(label.join(mixed, "band", "left_semi").select("id", "band"), turn), one_each)
-                      .join(links, ["a", "b"], "left_anti"), "near-copies-links")
-        if found.isEmpty():
-            break
-        merged = components(groups.union(found).distinct())
-        if merged.count() == groups.count():
+        labelled = crowded.join(groups.toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
+        mixed = labelled.groupBy("band").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low != high")
+        # One member of each group and bucket, another one in every turn, stands for the rest.
+        mask = F.xxhash64(F.lit(-turn))
+        few = (
+            labelled.join(mixed, "band", "left_semi").groupBy("band", "least")
+            .agg(F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("id"))
+        )
+        # Allowing for doubt again and again would tie groups by chance.
+        found = _similar(_candidates(few.select("id", "band"), turn), one_each, SIMILAR)
+        least = groups.toDF("id", "least")
+        ends = (
+            found.join(least.toDF("a", "la"), "a", "left").join(least.toDF("b", "lb"), "b", "left")
+            .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")).where("a != b")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        )
+        tied = components(ends)
+        if tied.isEmpty():
             break
-        links, groups = links.union(found), merged
+        moved = groups.join(tied.toDF("b", "least"), "b", "left").select("a", F.coalesce("least", "b").alias("b"))
+        groups = saved(moved.union(tied), "near-copies-groups")
     of_class = same.join(groups.toDF("first", "least"), "first", "left").select("same", F.coalesce("least", "first").alias("group_id"))
     members = all_sketches.select("id", "same").join(of_class, "same").groupBy("id").agg(F.min("group_id").alias("group_id"))
     return (
