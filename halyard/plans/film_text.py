@@ -58,11 +58,21 @@ def apply_deletes(film_text: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(film_text: DataFrame, changes: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Apply one batch of changes, at most one per film: deletes, then updates, then inserts.
+    """Apply a batch of changes in the order of ``seq``, whatever film ids they touch.
 
-    With one change per film the three kinds touch different rows, so this
-    order gives the same table as applying the changes one by one.
+    Changes of different films can be applied together.  Each round takes the
+    changes that no earlier one waits before: those that come first for the old
+    and for the new film id they name.  There are as many rounds as changes of
+    the busiest film in the batch, usually one.
     """
-    out = apply_deletes(film_text, changes)
-    out = apply_updates(out, changes, null_safe)
-    return apply_inserts(out, changes)
+    out, pending = film_text, changes
+    while True:
+        named = pending.select("seq", F.explode(F.array("old_film_id", "new_film_id")).alias("film_id")).where("film_id IS NOT NULL")
+        first = named.groupBy("film_id").agg(F.min("seq").alias("first"))
+        later = named.join(first, "film_id").where("seq > first").select("seq").distinct()
+        ready = pending.join(later, "seq", "left_anti")
+        # Ready changes name different films, so the order of the kinds doesn't matter.
+        out = apply_inserts(apply_updates(apply_deletes(out, ready), ready, null_safe), ready)
+        pending = pending.join(later, "seq", "left_semi")
+        if pending.isEmpty():
+            return out

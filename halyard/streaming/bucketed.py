@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +40,10 @@ def folders(spark: SparkSession, path: str, only: Iterable[int] | None = None) -
             return {}
         try:
             listed = spark.read.option("basePath", base).parquet(*dirs).inputFiles()
-        except Exception:  # a bucket folder is missing: list everything below
-            listed = None
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            listed = None  # a bucket folder is missing: list everything below
     if listed is None:
         try:
             listed = spark.read.parquet(base).inputFiles()

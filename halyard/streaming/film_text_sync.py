@@ -55,13 +55,14 @@ def start(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read for every kind of change
         ids = batch.select(F.explode(F.array("old_film_id", "new_film_id")).alias("film_id"))
         touched = bucketed.touched_buckets(ids, buckets)
-        if not touched:
-            return
-        current = bucketed.read(spark, table_path, SCHEMA, up_to=batch_id, only=touched)
-        merged = ft.apply_changes(current, batch, null_safe)
-        bucketed.write(merged, table_path, "film_id", batch_id + 1, buckets, touched)
+        if touched:
+            current = bucketed.read(spark, table_path, SCHEMA, up_to=batch_id, only=touched)
+            merged = ft.apply_changes(current, batch, null_safe)
+            bucketed.write(merged, table_path, "film_id", batch_id + 1, buckets, touched)
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     if trigger_once_available:

@@ -136,3 +136,18 @@ def test_bucketed_listing_falls_back_when_a_bucket_folder_is_missing(spark, tmp_
     found = bucketed.folders(spark, tmp_out, only=[0, 5])
     assert found == {0: [0]}
     assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, only=[0, 1]).collect()) == list(range(8))
+
+
+def test_film_text_stream_gives_one_table_for_any_batch_size(spark, tmp_out):
+    start = spark.createDataFrame([(1, "A", "x"), (2, "B", "y")], "film_id long, title string, description string")
+    steps = [
+        _change("insert", new=(10, "NEW", "n"), seq=1), _change("update", (10, "NEW", "n"), (20, "NEW", "m"), seq=2),
+        _change("update", (1, "A", "x"), (5, "A", "X"), seq=3), _change("delete", (5, "A", "X"), seq=4),
+        _change("delete", (2, "B", "y"), seq=5), _change("insert", new=(2, "B2", "z"), seq=6),
+    ]
+    for size in (1, 2, 6):
+        base = f"{tmp_out}/{size}"
+        _write_feed(f"{base}/feed", [_changes_table([step]) for step in steps])
+        film_text_sync.initialize(start, f"{base}/table")
+        film_text_sync.start(spark, f"{base}/feed", f"{base}/table", f"{base}/ckpt", files_per_batch=size).awaitTermination()
+        assert sorted(tuple(r) for r in film_text_sync.current(spark, f"{base}/table").collect()) == [(2, "B2", "z"), (20, "NEW", "m")]
