@@ -2,8 +2,7 @@
 
 Two kinds of digest:
 
-* **Chained** (:func:`chained_digest`, :func:`table_chained_digest`): rows are
-  folded in key order, ``c = hash(concat_ws('#', c, columns...))`` starting
+* **Chained** (:func:`chained_digest`): the rows of a group are folded in key order, ``c = hash(concat_ws('#', c, columns...))`` starting
   from the empty text.  This reproduces a serial load check exactly, but a
   hash chain cannot be split: each step needs the previous one.
 * **Order-independent** (:func:`fingerprint`): the exact sum of a 60-bit hash
@@ -122,7 +121,6 @@ def chained_digest(
     cols: Sequence[str],
     algos: Sequence[str] = ("md5",),
     partitions: int | None = None,
-    rows_per_partition: int = 2_000_000,
 ) -> DataFrame:
     """Row count and chained digest per group (a bigint ``group`` expression, e.g. a key range).
 
@@ -132,18 +130,13 @@ def chained_digest(
     ``__g``, ``records`` and one hex digest column per algorithm.  Needs the
     session's checkpoint folder (see the module notes for the plan).
 
-    ``partitions`` defaults to one per ``rows_per_partition`` rows (at most
-    ``spark.sql.shuffle.partitions``): enough to spread the sort, few enough
-    that a long chain is continued in few steps.
+    ``partitions`` defaults to the session's ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
     algos = list(algos)
     tie = [c for c in cols if c not in order]
     sort_exprs = [F.asc_nulls_first(c) for c in [*order, *tie]]
-    if partitions is None:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(1, min(cap, -(-df.count() // rows_per_partition)))
-    n = partitions
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.select(group.cast("long").alias("__g"), *order, *tie, chain_text(cols).alias("__t"))
         .repartitionByRange(n, "__g", *sort_exprs)
@@ -177,20 +170,6 @@ def chained_digest(
     return segments.where(~F.col("__g").isin(spanning)).unionByName(finished)
 
 
-def table_chained_digest(
-    df: DataFrame,
-    order: Sequence[str],
-    cols: Sequence[str],
-    algos: Sequence[str] = ("md5",),
-    partitions: int | None = None,
-) -> tuple[int, list[str]]:
-    """Row count and chained digest of a whole table (empty digests for an empty table)."""
-    rows = chained_digest(df, F.lit(0), order, cols, algos, partitions).collect()
-    if not rows:
-        return 0, ["" for _ in algos]
-    return rows[0]["records"], [rows[0][a] for a in algos]
-
-
 def row_text(cols: Sequence[str]) -> Column:
     """A row as text: columns joined with '#', NULL written as ``\\N``."""
     return F.concat_ws("#", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in cols])

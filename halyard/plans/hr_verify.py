@@ -1,23 +1,20 @@
-"""HR load verification: row counts, chained digests, fingerprints and manifests.
-
-The chained digest reproduces the load test of the HR export exactly: rows in
-key order, each step hashing the previous digest and the row's columns joined
-with '#'.  Per-range digests (:func:`range_checksum`) run in parallel and
-locate a difference; the whole-table digest (:func:`load_verification`) folds
-the ranges one after the other.  :func:`table_fingerprints` is the
-order-independent alternative for comparing copies however they are stored.
+"""HR load verification: digests per key range, fingerprints per table, and manifests.
+
+The chained digest of a key range hashes its rows in key order, each step with
+the digest so far (:func:`range_checksum`); ranges run in parallel and a
+difference is located.  Fingerprints (:func:`table_fingerprints`) do not depend
+on row order, so copies can be compared however they are stored;
+:func:`reconcile_fingerprints` compares them with an expected manifest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from halyard.operators.checksum import chained_digest, fingerprint, table_chained_digest
+from halyard.operators.checksum import chained_digest, fingerprint
 from halyard.sources import files
 
 HR_TABLES = ["employees", "departments", "dept_manager", "dept_emp", "titles", "salaries"]
@@ -42,15 +39,6 @@ FINGERPRINT_COLUMNS: dict[str, list[str]] = {
     "salaries": ["emp_no", "salary", "from_date", "to_date"],
 }
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("records", T.LongType()),
-        T.StructField("crc_md5", T.StringType()),
-    ]
-)
-
-
 def _duck_chain(table: str, algo: str, where: str = "") -> str:
     order, cols = CHAIN_SPECS[table]
     tie = [c for c in cols if c not in order]
@@ -69,16 +57,6 @@ def range_checksum_sql(table: str = "salaries", algo: str = "md5", width: int =
     """
 
 
-def load_verification_sql() -> str:
-    """Reference SQL (DuckDB) for the found manifest of :func:`load_verification`."""
-    parts = [
-        f"SELECT '{t}' AS table_name, count(*) AS records, {_duck_chain(t, 'md5')} AS crc_md5, "
-        f"{_duck_chain(t, 'sha1')} AS crc_sha1 FROM {t}"
-        for t in HR_TABLES
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
 def table_fingerprints_sql() -> str:
     """Reference SQL (DuckDB) for :func:`table_fingerprints`."""
     parts = []
@@ -101,57 +79,6 @@ def range_checksum(df: DataFrame, table: str, algo: str = "md5", width: int = 10
     )
 
 
-def load_verification(spark: SparkSession, tables: dict[str, DataFrame], partitions: int | None = None) -> DataFrame:
-    """Found manifest: records, whole-table chained MD5 and SHA-1 per table.
-
-    See :func:`halyard.operators.checksum.chained_digest` for how the serial
-    chain is spread over range partitions.  The tables are digested
-    concurrently (one driver thread each), so one table's serial continuation
-    steps overlap with the others' work.
-    """
-
-    def digest(item: tuple[str, DataFrame]) -> tuple:
-        name, df = item
-        order, cols = CHAIN_SPECS[name]
-        n, (md5, sha1) = table_chained_digest(df, order, cols, ["md5", "sha1"], partitions)
-        return name, n, md5, sha1
-
-    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        rows = list(pool.map(digest, tables.items()))
-    schema = "table_name string, records bigint, crc_md5 string, crc_sha1 string"
-    return spark.createDataFrame(rows, schema)
-
-
-def report_load(found: DataFrame, expected: DataFrame) -> None:
-    """Print the per-table comparison and the two verdict lines (counts, digests)."""
-    reconcile_manifest(found, expected).orderBy("table_name").show(truncate=False)
-    reconcile_summary(found, expected).show(truncate=False)
-
-
-def keep_manifests(found: DataFrame, expected: DataFrame | None, found_table: str = "hr_found_values",
-                   expected_table: str = "hr_expected_values") -> None:
-    """Keep the found (and expected) manifests as managed tables.
-
-    The found manifest is saved as a table; the expected table is created with
-    the same schema (``CREATE TABLE ... LIKE``) and filled by position with
-    ``insertInto``, digests it does not list left NULL.
-    """
-    spark = found.sparkSession
-    found.write.mode("overwrite").saveAsTable(found_table)
-    if expected is None:
-        return
-    spark.sql(f"DROP TABLE IF EXISTS {expected_table}")
-    spark.sql(f"CREATE TABLE {expected_table} LIKE {found_table}")
-    target = spark.table(expected_table).schema
-    rows = expected.select(
-        *[
-            (F.col(f.name) if f.name in expected.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.fields
-        ]
-    )
-    rows.write.insertInto(expected_table, overwrite=True)
-
-
 def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
     """records and order-independent fingerprint per table, one aggregation each."""
     parts = [
@@ -164,32 +91,34 @@ def table_fingerprints(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def reconcile_manifest(found: DataFrame, expected: DataFrame, strict: bool = False) -> DataFrame:
-    """Per table in both manifests: records_match ``OK``/``not ok``, crc_match ``ok``/``not ok``.
+def reconcile_fingerprints(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """Compare two manifests (table_name, records, fingerprint), one row per table in either.
 
-    ``strict=True`` also reports tables present in only one manifest, as
-    ``not ok``.
+    A value that only one side has does not match.
     """
-    f = found.select("table_name", F.col("records").alias("f_records"), F.col("crc_md5").alias("f_crc"))
-    e = expected.select("table_name", F.col("records").alias("e_records"), F.col("crc_md5").alias("e_crc"))
-    joined = f.join(e, on="table_name", how="full" if strict else "inner")
-    return joined.select(
-        "table_name",
-        F.when(F.col("f_records") == F.col("e_records"), "OK").otherwise("not ok").alias("records_match"),
-        F.when(F.col("f_crc") == F.col("e_crc"), "ok").otherwise("not ok").alias("crc_match"),
-    )
+    both = found.toDF("table_name", "found_records", "found_fingerprint").join(
+        expected.toDF("table_name", "expected_records", "expected_fingerprint"), "table_name", "full")
 
+    def match(value: str) -> Column:
+        equal = F.col(f"expected_{value}") == F.col(f"found_{value}")
+        return F.when(equal, "OK").otherwise("DIFFERS").alias(f"{value}_match")
 
-def reconcile_summary(found: DataFrame, expected: DataFrame) -> DataFrame:
-    """Two verdict rows: ('CRC', OK/FAIL) and ('count', OK/FAIL) over the paired tables."""
-    m = reconcile_manifest(found, expected)
-    agg = m.agg(
-        F.count_if(F.col("crc_match") != "ok").alias("bad_crc"),
-        F.count_if(F.col("records_match") != "OK").alias("bad_count"),
-    )
-    crc = agg.select(F.lit("CRC").alias("summary"), F.when(F.col("bad_crc") == 0, "OK").otherwise("FAIL").alias("result"))
-    cnt = agg.select(F.lit("count").alias("summary"), F.when(F.col("bad_count") == 0, "OK").otherwise("FAIL").alias("result"))
-    return crc.unionByName(cnt)
+    return both.select("table_name", "expected_records", "found_records", "expected_fingerprint", "found_fingerprint",
+                       match("records"), match("fingerprint"))
+
+
+def verdict(compared: DataFrame) -> DataFrame:
+    """One row over all compared tables: ``records`` and ``fingerprints``, each OK or FAIL."""
+
+    def overall(match: str) -> Column:
+        return F.when(F.count_if(F.col(match) != "OK") == 0, "OK").otherwise("FAIL")
+
+    return compared.agg(overall("records_match").alias("records"), overall("fingerprint_match").alias("fingerprints"))
+
+
+def keep_manifest(found: DataFrame, table: str) -> None:
+    """Keep a manifest as a managed table, to compare later loads with it."""
+    found.write.mode("overwrite").saveAsTable(table)
 
 
 def hr_tables(spark: SparkSession, root: str, names: Sequence[str] = HR_TABLES) -> dict[str, DataFrame]:
@@ -209,7 +138,6 @@ def hr_table_fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) with the default parameters.
-HR_LOAD_VERIFICATION_SQL = load_verification_sql()
 HR_RANGE_CHECKSUM_MD5_SQL = range_checksum_sql("salaries", "md5")
 HR_RANGE_CHECKSUM_SHA1_SQL = range_checksum_sql("salaries", "sha1")
 HR_TABLE_FINGERPRINTS_SQL = table_fingerprints_sql()

@@ -43,23 +43,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path below the checkpoint folder for ``label``."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def sizing_conf(input_bytes: int, split_bytes: int = 256 * 1024 * 1024,
-                shuffle_bytes_per_input: int = 2 * 1024**3, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
-    """Partition settings for an input of ``input_bytes``.
-
-    Scans split files into ``split_bytes`` pieces.  Shuffles start with one
-    partition per ``shuffle_bytes_per_input`` of input (between 200 and
-    ``max_shuffle_partitions``): the data that crosses a shuffle is a
-    projection, usually partially aggregated, so it is far smaller than the
-    input, and map tasks x reduce partitions shuffle blocks must stay
-    manageable.  Adaptive execution then coalesces small partitions toward
-    ``split_bytes`` and splits skewed ones.
-    """
-    pieces = min(max_shuffle_partitions, max(200, -(-input_bytes // shuffle_bytes_per_input)))
-    return {
-        "spark.sql.files.maxPartitionBytes": str(split_bytes),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
-        "spark.sql.shuffle.partitions": str(pieces),
-    }

@@ -60,8 +60,6 @@ def test_chained_digest_reproduces_published_values(spark, tmp_out):
     df = spark.createDataFrame(list(reversed(SAMPLE_DEPARTMENTS)), "dept_no string, dept_name string").repartition(3)
     grouped = checksum.chained_digest(df, F.lit(0), ["dept_no"], ["dept_no", "dept_name"], ["md5", "sha1"]).collect()
     assert [(r.records, r.md5, r.sha1) for r in grouped] == [(9, SAMPLE_DEPARTMENTS_MD5, SAMPLE_DEPARTMENTS_SHA1)]
-    n, digests = checksum.table_chained_digest(df, ["dept_no"], ["dept_no", "dept_name"], ["md5", "sha1"], partitions=4)
-    assert (n, digests) == (9, [SAMPLE_DEPARTMENTS_MD5, SAMPLE_DEPARTMENTS_SHA1])
 
 
 def _serial_chain(rows, algo="md5"):
@@ -89,14 +87,15 @@ def test_chained_digest_per_range_is_partitioning_independent(spark):
         assert {r["__g"]: (r.records, r.md5) for r in got.collect()} == want
 
 
-def test_whole_table_chain_over_many_ranges(spark, tmp_out):
+def test_one_long_range_over_many_partitions(spark, tmp_out):
     rows = [(i, f"name {i % 7}", None if i % 5 == 0 else D(2000, 1, 1 + i % 28)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, name string, d date").repartition(4)
     want = _serial_chain(sorted(rows))
-    n, (got,) = checksum.table_chained_digest(df, ["k"], ["k", "name", "d"], ["md5"], partitions=7)
-    assert (n, got) == (200, want)
+    for partitions in (7, None):
+        (got,) = checksum.chained_digest(df, F.lit(0), ["k"], ["k", "name", "d"], ["md5"], partitions).collect()
+        assert (got.records, got.md5) == (200, want)
     empty = df.where("k < 0")
-    assert checksum.table_chained_digest(empty, ["k"], ["k", "name", "d"]) == (0, [""])
+    assert checksum.chained_digest(empty, F.lit(0), ["k"], ["k", "name", "d"]).collect() == []
 
 
 def test_fingerprint_is_order_independent_and_detects_changes(spark):
@@ -200,3 +199,11 @@ def test_period_gaps(spark):
     df = spark.createDataFrame(rows, "emp_no long, from_date date, to_date date")
     got = sorted(tuple(r) for r in period_gaps(df).collect())
     assert got == [(1, D(2002, 6, 1), D(2003, 1, 1)), (2, D(1999, 5, 1), D(2000, 1, 1))]
+
+
+def test_period_without_length_does_not_continue_itself(spark):
+    from halyard.plans.hr_quality import period_gaps
+
+    rows = [(1, D(2000, 1, 1), D(2001, 1, 1)), (1, D(2002, 1, 1), D(2002, 1, 1)), (2, D(2000, 1, 1), D(2001, 1, 1)), (2, D(2001, 1, 1), D(2001, 1, 1))]
+    df = spark.createDataFrame(rows, "emp_no long, from_date date, to_date date")
+    assert [tuple(r) for r in period_gaps(df).collect()] == [(1, D(2002, 1, 1), D(2002, 1, 1))]

@@ -1,16 +1,6 @@
-"""Session helpers: partition sizing and the shared scratch location."""
+"""Session helpers: the shared scratch location."""
 
-from halyard.session import checkpoint_root, scratch_path, sizing_conf
-
-
-def test_sizing_scales_and_caps_shuffle_partitions():
-    small = sizing_conf(10 * 1024**3)
-    assert small["spark.sql.shuffle.partitions"] == "200"
-    mid = sizing_conf(2 * 1024**4)
-    assert mid["spark.sql.shuffle.partitions"] == "1024"
-    huge = sizing_conf(100 * 1024**4)
-    assert huge["spark.sql.shuffle.partitions"] == "50000"
-    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 * 1024 * 1024)
+from halyard.session import checkpoint_root, scratch_path
 
 
 def test_scratch_paths_live_below_the_checkpoint_folder(spark):
