@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halyard.functions.dates import parse_timestamp
 from halyard.sources import files
 from halyard.sources.schemas import TRIPS_DDL, TRIPS_SCHEMA
 
@@ -69,3 +70,25 @@ SELECT CAST(trip_id AS BIGINT) AS trip_id, starttime, stoptime, bikeid, tripdura
        from_station_id, from_station_name, to_station_id, to_station_name, usertype, gender, birthyear
 FROM bike_trips
 """
+
+
+def station_balance(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and running balance of every station and day with movement.
+
+    Copies of a trip count once.  A trip's departure and arrival are counted
+    by themselves, each left out if its station or time is missing or invalid.
+    """
+    moves = trips.dropDuplicates(["trip_id"]).select(F.explode(F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("starttime").alias("time"), F.lit(1).alias("departed")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.col("stoptime").alias("time"), F.lit(0).alias("departed")),
+    )).alias("m")).select("m.station_id", F.to_date(parse_timestamp("m.time", "yyyy-MM-dd HH:mm:ss")).alias("day"), "m.departed")
+    daily = (
+        moves.where("station_id IS NOT NULL AND day IS NOT NULL").groupBy("station_id", "day")
+        .agg(F.sum("departed").alias("departures"), F.sum(1 - F.col("departed")).alias("arrivals"))
+    )
+    so_far = Window.partitionBy("station_id").orderBy("day")  # one row per day by now
+    return daily.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+def station_balance_job(spark: SparkSession, root: str) -> DataFrame:
+    return station_balance(files.table(spark, root, "bike_trips"))

@@ -179,6 +179,20 @@ def fire_neighborhood_zip_counts(calls: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
+def response_delay_percentiles(calls: DataFrame) -> DataFrame:
+    """Exact median and 90th-percentile delay per neighbourhood and calendar year.
+
+    Spark's ``percentile`` combines counts of distinct values before the
+    shuffle, so a busy neighbourhood does not send its rows to one task.
+    """
+    delay = F.col("Delay").cast("double")
+    return (
+        calls.where(F.col("Neighborhood").isNotNull() & call_time(calls).isNotNull())
+        .groupBy("Neighborhood", F.year(call_time(calls)).alias("year"))
+        .agg(F.percentile(delay, 0.5).alias("median_delay"), F.percentile(delay, 0.9).alias("p90_delay"))
+    )
+
+
 def _calls(spark: SparkSession, root: str) -> DataFrame:
     return files.table(spark, root, "fire_calls")
 
@@ -214,3 +228,7 @@ def fire_neighborhood_zip_counts_job(spark: SparkSession, root: str, k: int = 15
 FIRE_CALLS_LOAD_SQL = """
 SELECT * REPLACE (CAST(try_strptime(CallDate, '%m/%d/%Y') AS TIMESTAMP) AS CallDate) FROM fire_calls
 """
+
+
+def response_delay_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return response_delay_percentiles(_calls(spark, root))

@@ -303,7 +303,24 @@ def flight_export_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame
 
 
 def flight_origin_extract_job(spark: SparkSession, root: str, out_dir: str, origin: str = "ORD") -> DataFrame:
-    """Export the flights under ``out_dir``, then extract one origin into ``out_dir``/origin."""
+    """Write the parsed flights as Parquet under ``out_dir``, then extract one origin into ``out_dir``/origin."""
     base = out_dir.rstrip("/")
-    flight_export_job(spark, root, base)
+    files.write_parquet(_parsed(spark, root), f"{base}/parquet")
     return extract_origin(spark, f"{base}/parquet", f"{base}/origin", origin)
+
+
+def route_delays(flights: DataFrame) -> DataFrame:
+    """Flights, known and positive delays and mean delay per route, per origin and over all.
+
+    ``flights`` holds the codes and the delay as text.  Totals have NULL in the columns they sum over.
+    """
+    minutes = whole_integer("delay")
+    return (
+        flights.rollup("origin", "destination")
+        .agg(F.count("*").alias("flights"), F.count(minutes).alias("known"), F.count_if(minutes > 0).alias("delayed"),
+             F.avg(minutes).alias("avg_delay"))
+    )
+
+
+def route_delays_job(spark: SparkSession, root: str) -> DataFrame:
+    return route_delays(files.table(spark, root, "flight_delays"))

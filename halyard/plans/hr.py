@@ -347,6 +347,33 @@ def hr_employee_count_job(spark: SparkSession, root: str) -> DataFrame:
     return employee_count(_t(spark, root, "employees"))
 
 
+def department_payroll(dept_emp: DataFrame, departments: DataFrame, salaries: DataFrame,
+                       years: range = range(1985, 2003)) -> DataFrame:
+    """Headcount and payroll per department on 1 January of each year.
+
+    An employee counts once in every department assigned to on that day, with
+    the salary that holds then: the latest started, of equal ones the highest.
+    """
+
+    def held(periods: DataFrame) -> DataFrame:
+        """A row for each first of January that the period holds on."""
+        first, last = F.greatest(F.year(F.date_sub("from_date", 1)) + 1, F.lit(years.start)), F.least(F.year(F.date_sub("to_date", 1)), F.lit(years.stop - 1))
+        days = F.when(first <= last, F.sequence(first, last))
+        return periods.withColumn("year", F.explode(days))
+
+    staff = held(dept_emp.join(departments, "dept_no", "left_semi")).select("year", "dept_no", "emp_no").distinct()
+    paid = held(salaries.where(F.col("salary").isNotNull())).groupBy("year", "emp_no").agg(
+        F.max_by("salary", F.struct("from_date", "salary")).alias("salary"))
+    totals = staff.join(paid, ["year", "emp_no"], "left").groupBy("year", "dept_no").agg(
+        F.count("*").alias("headcount"), F.coalesce(F.sum("salary"), F.lit(0)).cast("long").alias("payroll"))
+    return totals.join(departments, "dept_no").select(
+        F.make_date("year", F.lit(1), F.lit(1)).alias("as_of"), "dept_no", "dept_name", "headcount", "payroll")
+
+
+def department_payroll_job(spark: SparkSession, root: str) -> DataFrame:
+    return department_payroll(_t(spark, root, "dept_emp"), _t(spark, root, "departments"), _t(spark, root, "salaries"))
+
+
 # ---------------------------------------------------------------- database round trips
 
 def top_salaries_remote(spark: SparkSession, settings: JdbcSettings, k: int = 10000) -> DataFrame:
@@ -369,6 +396,12 @@ def export_top_salaries(top: DataFrame, csv_path: str, settings: JdbcSettings |
     return top
 
 
+def title_query(title: str) -> str:
+    """SQL for the records of one title, compared without case, so that only they leave the database."""
+    quoted = title.lower().replace("'", "''")
+    return f"SELECT emp_no, title, from_date, to_date FROM titles WHERE lower(title) = '{quoted}'"
+
+
 def title_status_remote(spark: SparkSession, settings: JdbcSettings, title: str = "Senior Engineer",
                         save_all_as: str = "left_table", save_left_as: str = "left_df") -> DataFrame:
     """Read a title's records through a remote query, mark their status and save them back.
@@ -376,7 +409,7 @@ def title_status_remote(spark: SparkSession, settings: JdbcSettings, title: str
     All marked rows replace ``save_all_as``; the ended ones, selected in SQL
     through a named view, replace ``save_left_as``.
     """
-    raw = jdbc.read_query(spark, settings, "SELECT emp_no, title, from_date, to_date FROM titles")
+    raw = jdbc.read_query(spark, settings, title_query(title))
     marked = title_status(raw, title)
     jdbc.write_table(marked, settings, save_all_as)
     jdbc.write_table(title_leavers(spark, raw, title), settings, save_left_as)

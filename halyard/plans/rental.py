@@ -124,6 +124,18 @@ def film_list(t: Tables, recase: bool = False) -> DataFrame:
     )
 
 
+def film_list_by_category_count(t: Tables) -> DataFrame:
+    """Rows of the film catalogue per category name; the casts are not joined into texts for it."""
+    cast = t["film_actor"].join(t["actor"], "actor_id", "left_semi").select("film_id")
+    listed = t["film_category"].join(t["film"], "film_id", "left_semi").join(cast, "film_id", "left_semi")
+    return (
+        listed.select("film_id", "category_id").distinct()
+        .join(t["category"].select("category_id", F.col("name").alias("category")), "category_id")
+        .select("film_id", "category").distinct()
+        .groupBy("category").agg(F.count("*").alias("catalogue_rows"))
+    )
+
+
 def actor_info(t: Tables) -> DataFrame:
     """Per actor: ``category: title, title; category: ...`` with both levels sorted.
 

@@ -229,18 +229,96 @@ def test_title_status_ignores_case_and_marks_null_end_as_left(spark):
     assert sorted(r.emp_no for r in hr.title_leavers(spark, titles).collect()) == [2, 3]
 
 
-def test_reconcile_pairs_tables_and_strict_mode(spark):
+def test_reconcile_reports_changed_values_and_missing_tables(spark):
     from halyard.plans import hr_verify
 
-    schema = "table_name string, records bigint, crc_md5 string"
-    found = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], schema)
-    expected = spark.createDataFrame([("a", 1, "x"), ("b", 5, "y"), ("d", 1, "w")], schema)
-    loose = {r.table_name: (r.records_match, r.crc_match) for r in hr_verify.reconcile_manifest(found, expected).collect()}
-    assert loose == {"a": ("OK", "ok"), "b": ("not ok", "ok")}
-    strict = {r.table_name: (r.records_match, r.crc_match) for r in hr_verify.reconcile_manifest(found, expected, strict=True).collect()}
-    assert strict["c"] == ("not ok", "not ok") and strict["d"] == ("not ok", "not ok")
-    summary = dict(tuple(r) for r in hr_verify.reconcile_summary(found, expected).collect())
-    assert summary == {"CRC": "OK", "count": "FAIL"}
+    schema = "table_name string, records bigint, fingerprint bigint"
+    found = spark.createDataFrame([("same", 1, 7), ("count", 2, 7), ("digest", 3, 7), ("extra", 4, 7)], schema)
+    expected = spark.createDataFrame([("same", 1, 7), ("count", 5, 7), ("digest", 3, 8), ("missing", 0, 0)], schema)
+    compared = hr_verify.reconcile_fingerprints(found, expected)
+    rows = {r.table_name: (r.expected_records, r.found_records, r.records_match, r.fingerprint_match) for r in compared.collect()}
+    assert rows == {"same": (1, 1, "OK", "OK"), "count": (5, 2, "DIFFERS", "OK"), "digest": (3, 3, "OK", "DIFFERS"),
+                    "extra": (None, 4, "DIFFERS", "DIFFERS"), "missing": (0, None, "DIFFERS", "DIFFERS")}
+    assert tuple(hr_verify.verdict(compared).first()) == ("FAIL", "FAIL")
+    assert tuple(hr_verify.verdict(hr_verify.reconcile_fingerprints(found, found)).first()) == ("OK", "OK")
+
+
+def test_title_query_filters_in_the_database():
+    assert hr.title_query("Chef d'Orchestre") == (
+        "SELECT emp_no, title, from_date, to_date FROM titles WHERE lower(title) = 'chef d''orchestre'")
+
+
+def test_people_lists(spark):
+    """Made-up people; one address has no city and its customer is left out."""
+    t = {
+        "customer": spark.createDataFrame([(1, "Ann", "Lee", 10, True, 1), (2, "Bo", "Ray", 11, False, 2), (3, "Cy", "Poe", 12, True, 1)],
+                                                 "customer_id long, first_name string, last_name string, address_id long, active boolean, store_id long"),
+        "staff": spark.createDataFrame([(7, "Di", "Fox", 11, 2)], "staff_id long, first_name string, last_name string, address_id long, store_id long"),
+        "address": spark.createDataFrame([(10, "1 Elm", "111", "555-1", 100), (11, "2 Oak", "222", None, 100), (12, "3 Ash", "333", "555-3", 999)],
+                                         "address_id long, address string, postal_code string, phone string, city_id long"),
+        "city": spark.createDataFrame([(100, "Lund", 5)], "city_id long, city string, country_id long"),
+        "country": spark.createDataFrame([(5, "Sweden")], "country_id long, country string"),
+    }
+    assert sorted(tuple(r) for r in rental.customer_list(t).collect()) == [
+        (1, "Ann Lee", "1 Elm", "111", "555-1", "Lund", "Sweden", "active", 1),
+        (2, "Bo Ray", "2 Oak", "222", None, "Lund", "Sweden", "", 2)]
+    assert [tuple(r) for r in rental.staff_list(t).collect()] == [(7, "Di Fox", "2 Oak", "222", None, "Lund", "Sweden", 2)]
+
+
+def test_catalogue_rows_per_category(spark):
+    t = {
+        "film": spark.createDataFrame([(1,), (2,), (3,)], "film_id long"),
+        "actor": spark.createDataFrame([(1,)], "actor_id long"),
+        # Film 2 has no cast, film 3 only an unknown actor.
+        "film_actor": spark.createDataFrame([(1, 1), (9, 3)], "actor_id long, film_id long"),
+        "category": spark.createDataFrame([(1, "Art"), (2, "Art"), (3, "War")], "category_id long, name string"),
+        "film_category": spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 3), (3, 3)], "film_id long, category_id long"),
+    }
+    assert {tuple(r) for r in rental.film_list_by_category_count(t).collect()} == {("Art", 1), ("War", 1)}
+
+
+def test_sensor_reports(spark):
+    rows = spark.createDataFrame([("a", 1, 20, 900, 50), ("b", 2, None, 800, 70), ("c", None, -5, None, 60)],
+                                 "device_name string, battery_level long, temp long, c02_level long, humidity long")
+    assert [tuple(r) for r in iot.iot_low_battery(rows, 2).collect()] == [("a", 1)]
+    assert tuple(iot.iot_sensor_ranges(rows).first()) == (-5, 20, 1, 2, 800, 900, 50, 70)
+
+
+def test_exact_delay_percentiles(spark):
+    rows = [("Bay", "01/02/2018", d) for d in (1.0, 2.0, 4.0, 8.0, None)] + [("Bay", "01/02/2019", None), (None, "01/02/2018", 1.0), ("Bay", "bad", 1.0)]
+    calls = spark.createDataFrame(rows, "Neighborhood string, CallDate string, Delay float")
+    got = {(r.Neighborhood, r.year): (r.median_delay, r.p90_delay) for r in fire.response_delay_percentiles(calls).collect()}
+    assert got.keys() == {("Bay", 2018), ("Bay", 2019)} and got["Bay", 2019] == (None, None)
+    assert got["Bay", 2018] == pytest.approx((3.0, 6.8))
+
+
+def test_route_delays_add_up(spark):
+    rows = spark.createDataFrame([("A", "B", "10"), ("A", "B", "-4"), ("A", "C", "N/A"), ("B", "A", None)], "origin string, destination string, delay string")
+    got = {(r.origin, r.destination): (r.flights, r.known, r.delayed, r.avg_delay) for r in flights.route_delays(rows).collect()}
+    assert got == {("A", "B"): (2, 2, 1, 3.0), ("A", "C"): (1, 0, 0, None), ("B", "A"): (1, 0, 0, None),
+                   ("A", None): (3, 2, 1, 3.0), ("B", None): (1, 0, 0, None), (None, None): (4, 2, 1, 3.0)}
+
+
+def test_station_balance(spark):
+    from halyard.plans import bikes
+
+    day = "2018-01-0{} 10:00:00".format
+    trips = spark.createDataFrame(
+        [(1, day(1), day(2), 5, 6), (1, day(1), day(2), 5, 6), (2, day(2), "bad", 6, 5), (3, day(3), day(3), 5, 5), (4, day(3), day(3), None, 6)],
+        "trip_id long, starttime string, stoptime string, from_station_id int, to_station_id int")
+    got = sorted((r.station_id, r.day.day, r.departures, r.arrivals, r.balance) for r in bikes.station_balance(trips).collect())
+    assert got == [(5, 1, 1, 0, -1), (5, 3, 1, 1, -1), (6, 2, 1, 1, 0), (6, 3, 0, 1, 1)]
+
+
+def test_department_payroll(spark):
+    period = "from_date date, to_date date"
+    staff = spark.createDataFrame([(1, "d1", D(2000, 1, 1), D(2001, 1, 1)), (1, "d1", D(2000, 1, 1), D(2001, 1, 1)),
+                                   (2, "d1", D(2000, 1, 2), D(9999, 1, 1)), (3, "d9", D(1990, 1, 1), D(9999, 1, 1))], "emp_no long, dept_no string, " + period)
+    departments = spark.createDataFrame([("d1", "Sales")], "dept_no string, dept_name string")
+    pay = spark.createDataFrame([(1, 10, D(1999, 1, 1), D(2002, 1, 1)), (1, 20, D(1999, 6, 1), D(2002, 1, 1)), (1, 30, D(1999, 6, 1), D(2002, 1, 1)),
+                                 (1, None, D(1999, 9, 1), D(2002, 1, 1))], "emp_no long, salary int, " + period)
+    got = sorted(tuple(r) for r in hr.department_payroll(staff, departments, pay, range(2000, 2003)).collect())
+    assert got == [(D(2000, 1, 1), "d1", "Sales", 1, 30), (D(2001, 1, 1), "d1", "Sales", 1, 0), (D(2002, 1, 1), "d1", "Sales", 1, 0)]
 
 
 def test_call_types_distinct_flag(spark):
