@@ -118,7 +118,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     ``same`` is equal for texts with the same windows, ``bands`` holds a hash
     per band and ``sketch`` four bits per coordinate.
     """
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id IS NOT NULL")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -218,7 +218,7 @@ def components(edges: DataFrame) -> DataFrame:
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (``key``, ``group_id``) per row of ``docs``; ``group_id`` is the group's least id.
 
-    ``key`` holds whole numbers.
+    ``key`` holds whole numbers.  A row without one belongs to no group.
     """
     all_sketches = saved(sketches(docs, key, text), "near-copies-sketches")
     same = all_sketches.groupBy("same").agg(F.min("id").alias("first"))
@@ -258,9 +258,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the least id of each group, all columns unchanged."""
-    least = near_copies(docs, key, text).where(F.col(key) == F.col("group_id")).select(F.col(key)).distinct()
-    return docs.join(least, key, "left_semi")
+    """The rows of ``docs`` with the least id of each group, all columns unchanged; rows without an id stay."""
+    others = near_copies(docs, key, text).where(F.col(key) != F.col("group_id")).select(F.col(key)).distinct()
+    return docs.join(others, key, "left_anti")
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

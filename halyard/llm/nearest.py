@@ -14,7 +14,7 @@ exactly from the original vectors.
 The graph works on distances: one more coordinate gives all points of a shard
 the same length, which turns the largest inner product into the least distance.
 Vectors that are NULL, empty, zero, or hold a NULL or non-finite component take
-no part.  Only vectors of the same length are compared.
+no part, nor do rows without an id.  Only vectors of the same length are compared.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def nearest(vectors: DataFrame, asked: Column, count: int = 20, key: str = "vec_
     Returns query_id, rank (from 1), ``key`` and score (inner product in double
     precision), nearest first, ties by the smaller id.
     """
-    valid = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector"), asked.alias("asked")).where(usable(F.col("vector")))
+    valid = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<float>").alias("vector"), asked.alias("asked")).where(F.col("id").isNotNull() & usable(F.col("vector")))
     # One result of a query can be the query itself, so one more id of each point is enough.
     few = Window.partitionBy("vector").orderBy("id")
     points = saved(

@@ -199,7 +199,7 @@ def fit(found: DataFrame) -> Field:
         for r in one.groupBy(f"m.{feature}", "m.label").count().collect():
             table_[r[0], r[1]] += r["count"]
         # An open mention's label is unknown rather than none, so that it weighs little against its likes.
-        table_[:, OPEN] = np.minimum(table_[:, OPEN], 1 + table_[:, :OPEN].sum(axis=1))
+        table_[:, OPEN] = np.minimum(table_[:, OPEN], table_[:, :OPEN].mean(axis=1))
         counted[feature] = np.log(table_ / table_.sum(axis=1, keepdims=True))
     pairs = F.arrays_zip(F.expr("slice(mentions.label, 1, greatest(size(mentions) - 1, 0))").alias("a"),
                          F.expr("slice(mentions.label, 2, greatest(size(mentions) - 1, 0))").alias("b"))

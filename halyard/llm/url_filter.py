@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -122,9 +123,9 @@ def calibrated_limit(scored: DataFrame) -> float:
         return 0.0
     # Going up, accepted addresses fall below the limit and rejected ones are caught.
     lost, passed, best = 0, rejected, (1.0, (bins[0].bin - 0.5) / STEPS)
-    for b in bins:
+    for b, after in pairwise([*bins, bins[-1]]):
         lost, passed = lost + b.accepted, passed - b.rejected
-        best = min(best, (lost / accepted + passed / rejected, (b.bin + 0.5) / STEPS))
+        best = min(best, (lost / accepted + passed / rejected, (b.bin + max(after.bin, b.bin + 1)) / 2 / STEPS))
     return best[1]
 
 
