@@ -15,8 +15,8 @@ Joins.  Texts with the same windows are one class from the start.  The others
 meet where all ``ROWS`` coordinates of a band agree.  No bucket lists its
 pairs: every member is compared with one member of the bucket, which is
 another one in most bands, so a group of any size is tied together by a number
-of comparisons proportional to its size.  Buckets that still hold members of
-different groups are compared again through other members, until a turn finds
+of comparisons proportional to its size.  Buckets of more than two that still
+hold members of different groups are compared again through other members, until a turn finds
 no new link.  Links are kept where the signatures' agreement shows the similarity.
 Groups are the connected components of the links, found by repeated joins.
 
@@ -224,11 +224,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     same = all_sketches.groupBy("same").agg(F.min("id").alias("first"))
     one_each = all_sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     bucketed = one_each.select("id", F.explode("bands").alias("band"))
-    crowded = saved(bucketed.join(bucketed.groupBy("band").count().where("count > 1"), "band", "left_semi"), "near-copies-buckets")
+    crowded = saved(bucketed.join(bucketed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "near-copies-buckets")
     groups, turn = components(_similar(_candidates(crowded, 0), one_each, SIMILAR - DOUBT)), 0
+    # The two members of the smallest buckets have met by now.
+    larger = crowded.where("members > 2").select("band", "id")
     while True:
         turn += 1
-        labelled = crowded.join(groups.toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
+        labelled = larger.join(groups.toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
         mixed = labelled.groupBy("band").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low != high")
         # One member of each group and bucket, another one in every turn, stands for the rest.
         mask = F.xxhash64(F.lit(-turn))
