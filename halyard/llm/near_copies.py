@@ -42,7 +42,7 @@ SIMILAR = 0.8
 SIZE, ROWS = 256, 8
 DOUBT = 0.06  # over two standard errors of an estimate, so that few copies at the limit are missed
 DARTS = SIZE * (np.log(SIZE) + 2)
-BLOCK_WORDS = 400_000
+BLOCK_WORDS = 150_000
 FACTORS = np.random.default_rng(10).integers(1 << 62, (1 << 63) - 1, ROWS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -55,7 +55,7 @@ def mix(z: np.ndarray) -> np.ndarray:
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return value

@@ -55,7 +55,7 @@ class Words(dict):
     """Word -> its two 32-bit hashes in one number; starts anew when full, so memory stays bounded."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         form = RUNS.sub(rb"\1", word.translate(FORMS))
         value = zlib.crc32(word.translate(None, NOT_LETTERS).lower()) << 32 | zlib.crc32(form)

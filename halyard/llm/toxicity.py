@@ -134,7 +134,7 @@ class Matcher(dict):
         self.model, self.automaton = model, Automaton(model.lexicon)
 
     def __missing__(self, token: str) -> float:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
             self.clear()
         value = max((self.weight(word) for word in LETTERS.findall(token.lower())), default=0.0)
         self[token] = value
