@@ -295,6 +295,32 @@ def open_rentals(rental: DataFrame) -> DataFrame:
     return rental.where(F.col("return_date").isNull())
 
 
+def overdue_rentals(t: Tables, as_of: dt.date) -> DataFrame:
+    """Rentals still out at ``as_of`` for more days than their film allows, with customer, phone and film.
+
+    A rental without a known copy or film is left out; one without a known
+    customer or address stays, with NULL there.
+    """
+    out = F.datediff(F.lit(as_of), F.to_date("rental_date"))
+    late = (
+        open_rentals(t["rental"])
+        .select("rental_id", "customer_id", "inventory_id", out.alias("days"))
+        .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
+        .join(t["film"].select("film_id", "title", "rental_duration"), "film_id")
+        .where(F.col("days") > F.col("rental_duration"))
+    )
+    people = (
+        t["customer"]
+        .select("customer_id", "address_id", full_name(F.col("first_name"), F.col("last_name")).alias("customer"))
+        .join(t["address"].select("address_id", "phone"), "address_id", "left")
+        .select("customer_id", "customer", "phone")
+    )
+    return late.join(people, "customer_id", "left").select(
+        "rental_id", "customer_id", "customer", "phone", "film_id", "title",
+        (F.col("days") - F.col("rental_duration")).cast("int").alias("days_overdue"),
+    )
+
+
 def film_in_stock(t: Tables) -> DataFrame:
     """Copies with no open rental (including copies never rented)."""
     return (

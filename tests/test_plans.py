@@ -379,6 +379,23 @@ def test_two_open_rentals_of_one_copy(spark):
     assert [tuple(r) for r in rental.inventory_in_stock(t).collect()] == [(1, False)]
 
 
+def test_overdue_rentals(spark):
+    t = {
+        # Rental 1 is two days over, 2 exactly on time, 3 returned, 4 of an unknown copy, 5 by an unknown customer.
+        "rental": spark.sql("""SELECT * FROM VALUES
+            (1L, 10L, 7L, TIMESTAMP'2020-01-01 23:00', NULL), (2L, 10L, 7L, TIMESTAMP'2020-01-03 01:00', NULL),
+            (3L, 10L, 7L, TIMESTAMP'2020-01-01 00:00', TIMESTAMP'2020-01-09 00:00'),
+            (4L, 99L, 7L, TIMESTAMP'2020-01-01 00:00', NULL), (5L, 10L, 8L, TIMESTAMP'2020-01-02 00:00', NULL)
+            t(rental_id, inventory_id, customer_id, rental_date, return_date)"""),
+        "inventory": spark.sql("SELECT 10L AS inventory_id, 3L AS film_id"),
+        "film": spark.sql("SELECT 3L AS film_id, 'F' AS title, 3 AS rental_duration"),
+        "customer": spark.sql("SELECT 7L AS customer_id, 'A' AS first_name, 'B' AS last_name, 1L AS address_id"),
+        "address": spark.sql("SELECT 1L AS address_id, '55' AS phone"),
+    }
+    rows = sorted(map(tuple, rental.overdue_rentals(t, D(2020, 1, 6)).collect()))
+    assert rows == [(1, 7, "A B", "55", 3, "F", 2), (5, 8, None, None, 3, "F", 1)]
+
+
 def test_snappy_csv_round_trip(spark, tmp_out):
     df = spark.createDataFrame([(1, 100, D(2000, 1, 1), D(2001, 1, 1)), (2, None, D(2000, 2, 1), None)],
                                "emp_no long, salary int, from_date date, to_date date")

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from halyard.plans import film_text as ft
 from halyard.sources.schemas import IOT_SCHEMA
 from halyard.streaming.control import stop_between_batches
-from halyard.streaming import film_text_sync, iot_country_co2
+from halyard.streaming import device_status, film_text_sync, iot_country_co2
 
 
 def _write_feed(folder: str, batches: list[pa.Table]) -> None:
@@ -151,3 +151,18 @@ def test_film_text_stream_gives_one_table_for_any_batch_size(spark, tmp_out):
         film_text_sync.initialize(start, f"{base}/table")
         film_text_sync.start(spark, f"{base}/feed", f"{base}/table", f"{base}/ckpt", files_per_batch=size).awaitTermination()
         assert sorted(tuple(r) for r in film_text_sync.current(spark, f"{base}/table").collect()) == [(2, "B2", "z"), (20, "NEW", "m")]
+
+
+def test_device_status_keeps_the_latest_reading_for_any_batch_size(spark, tmp_out):
+    # Made-up readings: the newest of device 1 comes first and lacks a value, one of device 2 is sent again.
+    batches = [
+        [_reading(1, 50, "A", None), _reading(2, 10, "A", 5)],
+        [_reading(1, 40, "A", 7), _reading(2, 20, "B", 6)],
+        [_reading(2, 20, "B", 6), _reading(3, 1, None, 1)],
+    ]
+    for size in (1, 3):
+        base = f"{tmp_out}/{size}"
+        _write_feed(f"{base}/feed", [_readings_table(b) for b in batches])
+        device_status.start(spark, f"{base}/feed", f"{base}/table", f"{base}/ckpt", files_per_batch=size).awaitTermination()
+        found = device_status.current(spark, f"{base}/table").select("device_id", "timestamp", "cn", "c02_level").collect()
+        assert sorted(map(tuple, found)) == [(1, 50, "A", None), (2, 20, "B", 6), (3, 1, None, 1)]
