@@ -59,7 +59,8 @@ def candy_report(spark: SparkSession, csv_path: str, state: str | None = None) -
     """Read the headed candy CSV (types inferred), total it and print the group count.
 
     The aggregate is small (one row per state and colour), so it is cached for
-    the count and for the caller's action on the returned DataFrame.
+    the count and for the caller's action on the returned DataFrame; the caller
+    releases it with ``unpersist``.
     """
     candy = files.csv_inferred(spark, csv_path)
     totals = candy_totals(candy) if state is None else candy_totals_for_state(candy, state)

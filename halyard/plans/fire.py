@@ -85,7 +85,7 @@ def load_fire_calls(spark: SparkSession, csv_path: str, parquet_path: str) -> Da
     The CSV is parsed once, straight into the Parquet copy.  The copy that is
     read back is cached, since the yearly queries all start from it; it is the
     typed, columnar form later jobs should read (CallDate statistics let a
-    year filter skip row groups).
+    year filter skip row groups).  The caller releases the cache with ``unpersist``.
     """
     files.write_parquet(with_parsed_call_date(files.csv_declared(spark, csv_path, FIRE_CALLS_SCHEMA)), parquet_path)
     return files.parquet(spark, parquet_path).cache()

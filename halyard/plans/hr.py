@@ -388,7 +388,8 @@ def top_salaries_remote(spark: SparkSession, settings: JdbcSettings, k: int = 10
 def export_top_salaries(top: DataFrame, csv_path: str, settings: JdbcSettings | None = None,
                         table: str = "aces") -> DataFrame:
     """Save the top salary records as Snappy CSV without header, and to ``table`` when a
-    database is configured.  The records are cached so both writes reuse them."""
+    database is configured.  The records are cached so both writes reuse them; the caller
+    releases them with ``unpersist``."""
     top = top.cache()
     files.write_csv(top, csv_path, header=False, compression="snappy")
     if settings is not None:

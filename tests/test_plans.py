@@ -506,3 +506,52 @@ def test_headcount_counts_former_staff_and_ignores_unknown_departments(spark):
     employees = spark.createDataFrame([(1, "Ann", "Lee")], "emp_no long, first_name string, last_name string")
     rows = [tuple(r) for r in hr.department_headcount(dept_emp, departments, managers, employees, rollup=True).collect()]
     assert rows == [("d1", "Sales", "Ann Lee", 3), (None, None, None, 3)]
+
+
+def test_actor_info_sorts_categories_and_titles(spark):
+    t = {
+        "actor": spark.createDataFrame([(1, "A", "B"), (2, "C", "D")], "actor_id long, first_name string, last_name string"),
+        "film_actor": spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 9)], "actor_id long, film_id long"),
+        "film_category": spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1)], "film_id long, category_id long"),
+        "category": spark.createDataFrame([(1, "Sci"), (2, "Art")], "category_id long, name string"),
+        "film": spark.createDataFrame([(1, "Z"), (2, "M"), (3, None)], "film_id long, title string"),
+    }
+    rows = sorted(map(tuple, rental.actor_info(t).collect()))
+    assert rows == [(1, "A", "B", "Art: M; Sci: M, Z"), (2, "C", "D", None)]
+
+
+def test_latest_manager_and_department_break_ties_by_the_lowest_number(spark):
+    # Made-up people; two managers and two assignments start on the same day.
+    staff = spark.createDataFrame([(n, D(1960, 1, 1), f"F{n}", "L", "M", D(1990, 1, 1)) for n in (1, 2, 3)],
+                                  "emp_no long, birth_date date, first_name string, last_name string, gender string, hire_date date")
+    period = "emp_no long, dept_no string, from_date date, to_date date"
+    managers = spark.createDataFrame([(3, "d1", D(1995, 1, 1), D(9999, 1, 1)), (2, "d1", D(1995, 1, 1), D(1996, 1, 1)),
+                                      (1, "d1", D(1990, 1, 1), D(1995, 1, 1)), (8, "d2", D(1990, 1, 1), D(9999, 1, 1))], period)
+    assert sorted(map(tuple, hr.current_manager(managers, staff).collect())) == [("d1", 2, "F2 L"), ("d2", 8, None)]
+    worked = spark.createDataFrame([(1, "d2", D(1995, 1, 1), D(9999, 1, 1)), (1, "d1", D(1995, 1, 1), D(1996, 1, 1)),
+                                    (2, "d9", D(1995, 1, 1), D(9999, 1, 1))], period)
+    departments = spark.createDataFrame([("d1", "One"), ("d2", "Two")], "dept_no string, dept_name string")
+    found = {r.emp_no: r.department for r in hr.full_employees(staff, worked, departments).collect()}
+    assert found == {1: "One", 2: None, 3: None}
+
+
+def test_deleted_employees_take_their_history_along(spark, tmp_out):
+    from halyard.plans import hr_quality
+
+    # Employee 7 exists only in the history tables.
+    numbers = {"employees": [1, 2], "dept_manager": [1], "dept_emp": [1, 1, 2, 7], "titles": [2], "salaries": [7, 2]}
+    tables = {name: spark.createDataFrame([(n,) for n in rows], "emp_no long") for name, rows in numbers.items()}
+    tables["departments"] = spark.createDataFrame([("d1",)], "dept_no string")
+    deleted = spark.createDataFrame([(1,), (7,)], "emp_no long")
+    report = {r.table_name: tuple(r)[1:] for r in hr_quality.delete_employees(spark, tables, deleted, tmp_out).collect()}
+    assert report == {"employees": (2, 1, 1), "departments": (1, 0, 1), "dept_manager": (1, 1, 0), "dept_emp": (4, 3, 1),
+                      "titles": (1, 0, 1), "salaries": (2, 1, 1)}
+    assert [r.emp_no for r in spark.read.parquet(f"{tmp_out}/dept_emp").collect()] == [2]
+
+
+def test_busiest_destinations_order_and_ties(spark):
+    from halyard.plans import bikes
+
+    trips = [("Male", "B")] * 2 + [("Male", "A")] * 2 + [("Male", None)] * 2 + [("Female", "C")] * 9 + [(None, "C"), ("Male", "D")]
+    found = bikes.trips_by_destination(spark.createDataFrame(trips, "gender string, to_station_name string"), "Male", 3).collect()
+    assert [tuple(r) for r in found] == [(None, 2), ("A", 2), ("B", 2)]
