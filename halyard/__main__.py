@@ -1,4 +1,4 @@
-"""Command-line entry: ``spark-submit -m halyard <job> <input> [output]`` or ``python -m halyard ...``.
+"""Command-line entry: ``python -m halyard <job> [input] [output]``.
 
 Jobs that read delivered files take the file (or folder) as the program
 argument:
@@ -10,6 +10,13 @@ argument:
     iot <json>                     load readings and the per-country reports
     flights <csv>                  top delays and delay bands, in SQL and DataFrame form
     tables <folder> <job> [...]    any ``*_job`` function over <folder>/<table>.parquet
+
+Jobs on the HR database take its address and credentials from the settings
+``spark.halyard.jdbc.url``, ``user``, ``password`` and ``driver``:
+
+    hr-employees                   schema and row count of the employees table
+    hr-salaries <csv-out>          top salary records, saved as compressed CSV and as table aces
+    hr-titles [title]              a title's records with their status, saved as left_table and left_df
 """
 
 from __future__ import annotations
@@ -19,8 +26,9 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-from halyard.plans import bikes, candy, fire, flights, iot
+from halyard.plans import bikes, candy, fire, flights, hr, iot
 from halyard.session import RECOMMENDED_CONF
+from halyard.sources.jdbc import JdbcSettings
 
 
 def _session(name: str) -> SparkSession:
@@ -62,6 +70,13 @@ def main(argv: list[str] | None = None) -> None:
         flights.flight_top_delays_sql(spark, "us_delay_flights_tbl").show(n)
         flights.flight_delay_bands(parsed).show(n)
         flights.flight_origin_period(parsed).show(n)
+    elif args.job == "hr-employees":
+        hr.employee_count_remote(spark, JdbcSettings.from_conf(spark)).show(n)
+    elif args.job == "hr-salaries":
+        settings = JdbcSettings.from_conf(spark)
+        hr.export_top_salaries(hr.top_salaries_remote(spark, settings), args.paths[0], settings).show(n)
+    elif args.job == "hr-titles":
+        hr.title_status_remote(spark, JdbcSettings.from_conf(spark), *args.paths[:1]).show(n)
     elif args.job == "tables":
         folder, job = args.paths[0], args.paths[1]
         module_name, func_name = job.rsplit(".", 1)

@@ -418,5 +418,5 @@ def title_status_remote(spark: SparkSession, settings: JdbcSettings, title: str
 
 
 def employee_count_remote(spark: SparkSession, settings: JdbcSettings, table: str = "employees") -> DataFrame:
-    """Count a whole remote table and print its schema."""
-    return employee_count(jdbc.read_table(spark, settings, table))
+    """Count a whole remote table, read in ranges of emp_no, and print its schema."""
+    return employee_count(jdbc.read_table(spark, settings, table, "emp_no"))

@@ -456,6 +456,31 @@ def test_command_line_reads_a_candy_csv(spark, tmp_out, capsys):
     assert "groups: 2" in out and "|   CA|  Red|    7|" in out
 
 
+def test_command_line_runs_the_database_jobs(spark, tmp_out, capsys, monkeypatch):
+    from halyard.__main__ import main
+    from halyard.sources import jdbc
+
+    # In place of a database: made-up rows for every query, and a list of what would be saved.
+    salaries = spark.createDataFrame([(1, 50, D(2000, 1, 1), D(2001, 1, 1))], "emp_no long, salary int, from_date date, to_date date")
+    titles = spark.createDataFrame([(1, "Clerk", D(2000, 1, 1), D(9999, 1, 1)), (2, "Clerk", D(2000, 1, 1), D(2001, 1, 1))],
+                                   "emp_no long, title string, from_date date, to_date date")
+    saved = {}
+    monkeypatch.setattr(jdbc, "read_table", lambda spark, settings, table, column: titles)
+    monkeypatch.setattr(jdbc, "read_subquery", lambda spark, settings, sql, alias: salaries)
+    monkeypatch.setattr(jdbc, "read_query", lambda spark, settings, sql: titles if "'clerk'" in sql else titles.limit(0))
+    monkeypatch.setattr(jdbc, "write_table", lambda df, settings, table: saved.update({table: df.count()}))
+    spark.conf.set("spark.halyard.jdbc.url", "jdbc:example://db/hr")
+    try:
+        main(["hr-employees"])
+        main(["hr-salaries", f"{tmp_out}/top"])
+        main(["hr-titles", "Clerk"])
+    finally:
+        spark.conf.unset("spark.halyard.jdbc.url")
+    assert saved == {"aces": 1, "left_table": 2, "left_df": 1}
+    assert spark.read.csv(f"{tmp_out}/top").count() == 1
+    assert "employee_count" in capsys.readouterr().out
+
+
 def test_celsius_profile_converts_fahrenheit(spark):
     readings = spark.createDataFrame(
         [("A", 20, "Celsius", 1000, 50), ("A", 86, "Fahrenheit", 1100, 60), ("B", None, "Celsius", None, None)],
