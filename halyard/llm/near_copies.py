@@ -12,13 +12,16 @@ text only draws the darts below the rank at which its windows have about
 on a coordinate with a probability equal to their similarity.
 
 Joins.  Texts with the same windows are one class from the start.  The others
-meet where all ``ROWS`` coordinates of a band agree.  No bucket lists its
-pairs: every member is compared with one member of the bucket, which is
-another one in most bands, so a group of any size is tied together by a number
-of comparisons proportional to its size.  Buckets of more than two that still
-hold members of different groups are compared again through other members, until a turn finds
-no new link.  Links are kept where the signatures' agreement shows the similarity.
-Groups are the connected components of the links, found by repeated joins.
+meet where all ``ROWS`` coordinates of a band agree.  First every member of such
+a bucket is compared with one other, the member that meets most texts in all its
+buckets.  In a group of copies that is usually their original, so a group of any
+size is tied together by a number of comparisons proportional to its size.  In
+buckets that still hold members of different groups, every member outside the
+largest group is then compared with all members of other groups, so that no pair
+of a bucket is left out.
+
+Links are kept where the signatures' agreement shows the similarity.  Groups are
+the connected components of the links, found by repeated joins.
 
 Words are lower-cased.  A text of fewer than five words is one window.  A text
 without words, NULL included, is a near copy of nothing.
@@ -27,6 +30,7 @@ without words, NULL included, is a near copy of nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -81,13 +85,17 @@ def weighted_windows(texts: list[list[bytes]], hashes: WordHashes) -> tuple[np.n
     return owner[first], windows[first], np.diff(np.append(first, len(windows)))
 
 
+def occurrences(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A hash per occurrence of every window; the n-th one of a window has the same hash in all texts."""
+    strip = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return mix(np.repeat(windows, weights) + strip.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def signatures(owner: np.ndarray, windows: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
     """The earliest dart per coordinate, one row of ``SIZE`` 32-bit numbers per text."""
     limit = DARTS / np.maximum(np.bincount(owner, weights, texts), 1)
     # A region of weight w is w strips of height one, each with darts of its own.
-    dart = np.repeat(windows, weights)
-    strip = np.arange(len(dart)) - np.repeat(np.cumsum(weights) - weights, weights)
-    dart = mix(dart + strip.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    dart = occurrences(windows, weights)
     owner = np.repeat(owner, weights)
     rank = np.zeros(len(dart))
     best = np.full(texts * SIZE, np.inf)
@@ -116,7 +124,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """(id, same, bands, sketch) of every text with words.
 
     ``same`` is equal for texts with the same windows, ``bands`` holds a hash
-    per band and ``sketch`` four bits per coordinate.
+    per band and ``sketch`` four bits per coordinate, the first bits of all coordinates first.
     """
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id IS NOT NULL")
 
@@ -134,57 +142,64 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
                 wide = found[full].astype(np.uint64).reshape(-1, SIZE // ROWS, ROWS)
                 bands = mix((wide * FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(SIZE // ROWS, dtype=np.uint64))
                 bits = (found[full] * np.uint32(0x9E3779B1)) >> np.uint32(28)
-                packed = (bits[:, ::2] << 4 | bits[:, 1::2]).astype(np.uint8)
+                planes = np.concatenate([np.packbits((bits >> k & 1).astype(bool), axis=1) for k in range(4)], axis=1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, len(block)).take(pa.array(full)),
                     pa.array(same, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * (SIZE // ROWS), pa.int32()),
                                              pa.array(bands.view(np.int64).ravel())),
-                    pa.array([row.tobytes() for row in packed], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * (SIZE // 16), pa.int32()),
+                                             pa.array(planes.view(np.int64).ravel())),
                 ], names=["id", "same", "bands", "sketch"])
                 start += len(block)
 
-    return source.mapInArrow(run, "id long, same binary, bands array<long>, sketch binary")
+    return source.mapInArrow(run, "id long, same binary, bands array<long>, sketch array<long>")
+
 
+def agreement(left: Column, right: Column) -> Column:
+    """Estimated similarity of two texts from their sketches."""
+    words = SIZE // 64
+    differ = [reduce(Column.bitwiseOR, (left[k].bitwiseXOR(right[k]) for k in range(word, 4 * words, words))) for word in range(words)]
+    equal = 1 - reduce(Column.__add__, map(F.bit_count, differ)) / SIZE
+    return (equal - 1 / 16) / (15 / 16)
 
-def agreement(left: list[bytes], right: list[bytes]) -> np.ndarray:
-    """Estimated similarity of sketches, pair by pair."""
-    a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), SIZE // 2) for s in (left, right))
-    differ = a ^ b
-    equal = ((differ & 15) == 0).sum(axis=1) + ((differ >> 4) == 0).sum(axis=1)
-    return (equal / SIZE - 1 / 16) / (15 / 16)
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-def _similar(pairs: DataFrame, sketch: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose sketches show a similarity of at least ``least``."""
-    both = (
+
+def _central_pairs(crowded: DataFrame, sketch: DataFrame) -> DataFrame:
+    """Pairs (a > b) worth a look of each bucket's members with the one that meets most texts."""
+    met = crowded.groupBy("id").agg(F.sum("members").alias("met"))
+    central = crowded.join(met, "id").groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("b"))
+    pairs = _ordered(crowded.withColumnRenamed("id", "a").join(central, "band").where("a != b"))
+    return (
         pairs.join(sketch.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
         .join(sketch.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
-        .select("a", "b", "left", "right")
+        .where(agreement(F.col("left"), F.col("right")) >= SIMILAR - DOUBT).select("a", "b")
     )
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = agreement(batch.column(2).to_pylist(), batch.column(3).to_pylist()) >= least
-            yield batch.select([0, 1]).filter(pa.array(alike))
-
-    return both.mapInArrow(check, "a long, b long")
 
-
-def _candidates(bucketed: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs (a > b) of each bucket's members with the first of them, in an order of ids that differs per turn.
-
-    The order is the same for all buckets, so the members of a large group meet few others.
-    """
-    mask = F.xxhash64(F.lit(turn))  # XOR is reversible: the chosen id can be read from the minimum
-    chosen = (
-        bucketed.groupBy("band").agg(F.min(F.col("id").bitwiseXOR(mask)).alias("low"))
-        .select("band", F.col("low").bitwiseXOR(mask).alias("other"))
+def _remaining_pairs(crowded: DataFrame, sketch: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a > b) worth a look that share a bucket but no group."""
+    # The two members of the smallest buckets have met by now.
+    labelled = (
+        crowded.where("members > 2").select("band", "id").join(groups.toDF("id", "least"), "id", "left")
+        .withColumn("least", F.coalesce("least", "id"))
     )
-    return (
-        bucketed.join(chosen, "band").where("id != other")
-        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    mixed = (
+        labelled.groupBy("band", "least").agg(F.count("*").alias("size"))
+        .groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("size", "least"))["least"].alias("largest")).where("groups > 1")
     )
+    rows = saved(labelled.join(mixed, "band").join(sketch.select("id", "sketch"), "id")
+                 .select("band", "id", "least", "largest", "sketch"), "near-copies-mixed")
+    outside = rows.where("least != largest").select("band", F.col("id").alias("a"), F.col("least").alias("la"), F.col("sketch").alias("left"))
+    others = rows.select("band", F.col("id").alias("b"), F.col("least").alias("lb"), "largest", F.col("sketch").alias("right"))
+    # Two members outside the largest group meet once.
+    apart = (F.col("la") != F.col("lb")) & ((F.col("lb") == F.col("largest")) | (F.col("a") > F.col("b")))
+    alike = agreement(F.col("left"), F.col("right")) >= SIMILAR - DOUBT
+    pairs = outside.withColumnRenamed("band", "band_a").join(others, (F.col("band_a") == F.col("band")) & apart & alike)
+    return _ordered(pairs.select("a", "b"))
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -225,32 +240,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     one_each = all_sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     bucketed = one_each.select("id", F.explode("bands").alias("band"))
     crowded = saved(bucketed.join(bucketed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "near-copies-buckets")
-    groups, turn = components(_similar(_candidates(crowded, 0), one_each, SIMILAR - DOUBT)), 0
-    # The two members of the smallest buckets have met by now.
-    larger = crowded.where("members > 2").select("band", "id")
-    while True:
-        turn += 1
-        labelled = larger.join(groups.toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
-        mixed = labelled.groupBy("band").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low != high")
-        # One member of each group and bucket, another one in every turn, stands for the rest.
-        mask = F.xxhash64(F.lit(-turn))
-        few = (
-            labelled.join(mixed, "band", "left_semi").groupBy("band", "least")
-            .agg(F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("id"))
-        )
-        # Allowing for doubt again and again would tie groups by chance.
-        found = _similar(_candidates(few.select("id", "band"), turn), one_each, SIMILAR)
-        least = groups.toDF("id", "least")
-        ends = (
-            found.join(least.toDF("a", "la"), "a", "left").join(least.toDF("b", "lb"), "b", "left")
-            .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b")).where("a != b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        )
-        tied = components(ends)
-        if tied.isEmpty():
-            break
-        moved = groups.join(tied.toDF("b", "least"), "b", "left").select("a", F.coalesce("least", "b").alias("b"))
-        groups = saved(moved.union(tied), "near-copies-groups")
+    links = saved(_central_pairs(crowded, one_each), "near-copies-links")
+    more = _remaining_pairs(crowded, one_each, components(links))
+    groups = components(links.union(more))
     of_class = same.join(groups.toDF("first", "least"), "first", "left").select("same", F.coalesce("least", "first").alias("group_id"))
     members = all_sketches.select("id", "same").join(of_class, "same").groupBy("id").agg(F.min("group_id").alias("group_id"))
     return (

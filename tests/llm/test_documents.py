@@ -194,6 +194,24 @@ def test_near_copies_against_all_pairs(spark, odd):
     assert near_copies.keep_one(odd.limit(0)).count() == 0
 
 
+def edited(count: int, places: int) -> list[str]:
+    """A text of 200 words and copies of it, each with other words changed, far from each other."""
+    words, texts = prose(7, 200).split(), []
+    for copy in range(count):
+        changed, start = list(words), random.Random(copy).randrange(6, 200 // places - 6)
+        for k in range(places):
+            changed[(start + k * (200 // places) + random.Random(copy * 9 + k).randrange(-5, 6)) % 190 + 5] = f"new{copy}x{k}"
+        texts.append(" ".join(changed))
+    return [" ".join(words), *texts]
+
+
+def test_copies_that_resemble_only_their_original_share_its_group(spark):
+    texts = edited(200, 4)
+    # The original is neither the first nor the last id.
+    docs = spark.createDataFrame([((n + 100) % 201, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.group_id for r in near_copies.near_copies(docs).collect()} == {0}
+
+
 def test_personal_data_spans_and_masks(spark, odd):
     # Made-up contact data; the card number is a well-known test number.
     text = "Mail jo.doe@mail.example.com or +1 (474) 555-5602 from 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111. Again: (474) 555-5602."
