@@ -20,7 +20,8 @@ buckets that still hold members of different groups, every member outside the
 largest group is then compared with all members of other groups, so that no pair
 of a bucket is left out.
 
-Links are kept where the signatures' agreement shows the similarity.  Groups are
+Links.  Signatures only choose the pairs worth a look; a link needs a similarity
+of :data:`SIMILAR` between the windows of the two texts themselves.  Groups are
 the connected components of the links, found by repeated joins.
 
 Words are lower-cased.  A text of fewer than five words is one window.  A text
@@ -156,6 +157,24 @@ def sketches(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     return source.mapInArrow(run, "id long, same binary, bands array<long>, sketch array<long>")
 
 
+def text_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, windows): a hash per occurrence of every window of every text."""
+    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            start = 0
+            for block in _blocks(batch.column(1)):
+                owner, windows, weights = weighted_windows(block, hashes)
+                edges = np.concatenate([[0], np.cumsum(np.bincount(owner, weights, len(block)))])
+                lists = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(occurrences(windows, weights).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(block)), lists], names=["id", "windows"])
+                start += len(block)
+
+    return source.mapInArrow(run, "id long, windows array<long>")
+
+
 def agreement(left: Column, right: Column) -> Column:
     """Estimated similarity of two texts from their sketches."""
     words = SIZE // 64
@@ -202,6 +221,18 @@ def _remaining_pairs(crowded: DataFrame, sketch: DataFrame, groups: DataFrame) -
     return _ordered(pairs.select("a", "b"))
 
 
+def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The pairs whose texts have a similarity of at least :data:`SIMILAR`."""
+    pairs = saved(pairs, "near-copies-pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
+    windows = saved(text_windows(docs.join(needed, F.col(key) == F.col("__id"), "left_semi"), key, text), "near-copies-windows")
+    both = (
+        pairs.join(windows.toDF("a", "left"), "a").join(windows.toDF("b", "right"), "b")
+        .withColumn("shared", F.size(F.array_intersect("left", "right")))
+    )
+    return both.where(F.col("shared") / (F.size("left") + F.size("right") - F.col("shared")) >= SIMILAR).select("a", "b").distinct()
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """One step towards stars: ties neighbours (the larger or the smaller ones) to the least of them."""
     ends: Column = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -240,8 +271,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     one_each = all_sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     bucketed = one_each.select("id", F.explode("bands").alias("band"))
     crowded = saved(bucketed.join(bucketed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "near-copies-buckets")
-    links = saved(_central_pairs(crowded, one_each), "near-copies-links")
-    more = _remaining_pairs(crowded, one_each, components(links))
+    links = saved(_links(_central_pairs(crowded, one_each), docs, key, text), "near-copies-links")
+    more = _links(_remaining_pairs(crowded, one_each, components(links)), docs, key, text)
     groups = components(links.union(more))
     of_class = same.join(groups.toDF("first", "least"), "first", "left").select("same", F.coalesce("least", "first").alias("group_id"))
     members = all_sketches.select("id", "same").join(of_class, "same").groupBy("id").agg(F.min("group_id").alias("group_id"))

@@ -212,6 +212,18 @@ def test_copies_that_resemble_only_their_original_share_its_group(spark):
     assert {r.group_id for r in near_copies.near_copies(docs).collect()} == {0}
 
 
+def test_texts_of_one_template_below_the_limit_all_stay(spark):
+    texts = edited(200, 4)[1:]
+    windows = [{tuple(t.lower().split()[k:k + 5]) for k in range(196)} for t in texts]
+    least = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(windows[a] & windows[b]) / len(windows[a] | windows[b]) >= 0.8:
+                least = [min(least[a], least[b]) if n in (least[a], least[b]) else n for n in least]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(set(least)) > 150 and {r.doc_id for r in near_copies.keep_one(docs).collect()} == set(least)
+
+
 def test_personal_data_spans_and_masks(spark, odd):
     # Made-up contact data; the card number is a well-known test number.
     text = "Mail jo.doe@mail.example.com or +1 (474) 555-5602 from 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111. Again: (474) 555-5602."
