@@ -7,13 +7,13 @@ a phone number without its country code, a card number with a typing error.
 The mentions of a document, in order, are the nodes of a random field.  Nodes
 found by a pattern have a fixed label.  Neighbouring mentions share a chain
 potential, and mentions that repeat the same last digits or the same name
-share a skip potential, however far apart they are, so that a value is labelled
-alike throughout its document.  Loopy belief propagation passes messages along
+share a skip potential with the first of them that a pattern found, however far
+apart they are, so that a value is labelled alike throughout its document.  Loopy belief propagation passes messages along
 both kinds of edges; an open mention whose label becomes likely is added.
 
 The node and chain potentials are smoothed counts over all documents, made by
 grouped aggregation; features are hashed, so the counts are bounded.  Each
-repeated value adds one skip edge per occurrence, so the work is linear in the
+repeated value adds at most one skip edge per occurrence, so the work is linear in the
 length of a text.  NULL and empty texts hold no personal data.
 """
 
@@ -146,12 +146,12 @@ class Field:
         known = labels != OPEN
         unary[known] = -50.0
         unary[known, labels[known]] = 0.0
-        last: dict[int, int] = {}
-        skips = []
-        for k, value in enumerate(values):
-            if value in last:
-                skips.append((last[value], k))
-            last[value] = k
+        # One occurrence stands for all of a value: the first that a pattern found, else the first.
+        first: dict[int, int] = {}
+        for k in [*np.flatnonzero(known).tolist(), *np.flatnonzero(~known).tolist()]:
+            first.setdefault(values[k], k)
+        centre = np.array([first[value] for value in values])
+        skips = [(centre[k], k) for k in np.flatnonzero(~known & (centre != np.arange(len(nodes)))).tolist()]
         if not skips:
             return labels.tolist()
         edges = np.array([(k, k + 1) for k in range(len(nodes) - 1)] + skips)

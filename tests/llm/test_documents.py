@@ -243,6 +243,15 @@ def test_personal_data_spans_and_masks(spark, odd):
     assert personal_data.personal_data(odd.limit(0)).count() == 0 and personal_data.mask(odd.limit(0)).count() == 0
 
 
+def test_all_repeats_of_a_phone_number_are_masked():
+    # Made-up phone number, once in full and 60 times without its country code.
+    size = personal_data.OPEN + 1
+    flat = np.full((personal_data.BUCKETS, size), -np.log(size))
+    text = "Call +1 (474) 555-5602 now." + " Or (474) 555-5602 later." * 60
+    masked = personal_data.mask_text(text, personal_data.Field(flat, flat, np.zeros((size, size))))
+    assert masked.count("[PHONE]") == 61 and "5602" not in masked
+
+
 def test_pattern_spans_match_the_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
     chance = random.Random(8)
