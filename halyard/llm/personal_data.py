@@ -9,7 +9,8 @@ found by a pattern have a fixed label.  Neighbouring mentions share a chain
 potential, and mentions that repeat the same last digits or the same name
 share a skip potential with the first of them that a pattern found, however far
 apart they are, so that a value is labelled alike throughout its document.  Loopy belief propagation passes messages along
-both kinds of edges; an open mention whose label becomes likely is added.
+both kinds of edges; an open mention whose label becomes likely is added, also
+one that stands alone, if its look and the text before it speak for it.
 
 The node and chain potentials are smoothed counts over all documents, made by
 grouped aggregation; features are hashed, so the counts are bounded.  Each
@@ -140,21 +141,25 @@ class Field:
         """A label per mention: the pattern's, or what message passing makes of an open one."""
         labels = np.array([n.label for n in nodes])
         values = [n.value for n in nodes]
-        if not (labels == OPEN).any() or (labels == OPEN).all():
+        if not (labels == OPEN).any():
             return labels.tolist()
-        unary = self.shape[[n.shape for n in nodes]] + self.cue[[n.cue for n in nodes]]
         known = labels != OPEN
-        unary[known] = -50.0
-        unary[known, labels[known]] = 0.0
         # One occurrence stands for all of a value: the first that a pattern found, else the first.
         first: dict[int, int] = {}
         for k in [*np.flatnonzero(known).tolist(), *np.flatnonzero(~known).tolist()]:
             first.setdefault(values[k], k)
         centre = np.array([first[value] for value in values])
         skips = [(centre[k], k) for k in np.flatnonzero(~known & (centre != np.arange(len(nodes)))).tolist()]
-        if not skips:
-            return labels.tolist()
-        edges = np.array([(k, k + 1) for k in range(len(nodes) - 1)] + skips)
+        shape, cue = self.shape[[n.shape for n in nodes]], self.cue[[n.cue for n in nodes]]
+        tied = known[centre]
+        # The look of a value is evidence once, however often it is repeated.
+        shape[~tied] /= np.bincount(centre)[centre[~tied], None]
+        # Beside a value that a pattern found, text that often precedes harmless numbers says little.
+        cue[tied, OPEN] = np.minimum(cue[tied, OPEN], np.logaddexp.reduce(cue[tied, :OPEN], axis=1) - np.log(OPEN))
+        unary = shape + cue
+        unary[known] = -50.0
+        unary[known, labels[known]] = 0.0
+        edges = np.array([(k, k + 1) for k in range(len(nodes) - 1)] + skips, int).reshape(-1, 2)
         one = np.concatenate([np.repeat(self.chain[None], len(nodes) - 1, 0), np.repeat(SKIP * np.eye(OPEN + 1)[None], len(skips), 0)])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
         potential = np.concatenate([one, one.transpose(0, 2, 1)])
@@ -194,12 +199,15 @@ def fit(found: DataFrame) -> Field:
     size = OPEN + 1
     one = found.select(F.explode("mentions").alias("m"))
     counted = {}
-    for feature in ("shape", "cue"):
-        table_ = np.full((BUCKETS, size), 0.1)
+    # A few chance meetings of a text and a kind of data prove nothing.
+    for feature, prior in (("shape", 0.1), ("cue", 5.0)):
+        table_ = np.full((BUCKETS, size), prior)
         for r in one.groupBy(f"m.{feature}", "m.label").count().collect():
             table_[r[0], r[1]] += r["count"]
-        # An open mention's label is unknown rather than none, so that it weighs little against its likes.
-        table_[:, OPEN] = np.minimum(table_[:, OPEN], table_[:, :OPEN].mean(axis=1))
+        if feature == "shape":
+            # An open mention's label is unknown rather than none, so that it weighs little against its likes.
+            # The text before it does tell harmless numbers, few of which pass for cards by chance.
+            table_[:, OPEN] = np.minimum(table_[:, OPEN], table_[:, :OPEN].mean(axis=1))
         counted[feature] = np.log(table_ / table_.sum(axis=1, keepdims=True))
     pairs = F.arrays_zip(F.expr("slice(mentions.label, 1, greatest(size(mentions) - 1, 0))").alias("a"),
                          F.expr("slice(mentions.label, 2, greatest(size(mentions) - 1, 0))").alias("b"))

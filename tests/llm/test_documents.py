@@ -252,6 +252,22 @@ def test_all_repeats_of_a_phone_number_are_masked():
     assert masked.count("[PHONE]") == 61 and "5602" not in masked
 
 
+def test_single_mentions_are_judged_by_look_and_context(spark):
+    # Made-up card and order numbers; one order number in ten passes for a card by chance.
+    chance, cards, orders = random.Random(5), [], []
+    while len(cards) < 100:
+        number = "".join(chance.choices("0123456789", k=16))
+        if personal_data.luhn(number):
+            cards.append(f"Paid by card {number} today.")
+        orders.append(f"Sent as parcel {number} today.")
+    typo, alone, twice = "Paid by card 4111111111111112 today.", "Then 4111111111111112 came.", "Sent as parcel 4111111111111112, yes, parcel 4111111111111112."
+    docs = spark.createDataFrame(list(enumerate([*cards, *orders, typo, alone, twice])), "doc_id long, text string")
+    masked = [r.text for r in personal_data.mask(docs).orderBy("doc_id").collect()]
+    assert masked[-3:] == ["Paid by card [CARD] today.", alone, twice]
+    for text, result in zip(orders, masked[100:]):
+        assert (result == text) != personal_data.luhn(re.sub("[^0-9]", "", text))
+
+
 def test_pattern_spans_match_the_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
     chance = random.Random(8)
