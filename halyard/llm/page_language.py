@@ -23,7 +23,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,9 @@ BUCKETS = 1 << 16
 EVIDENCE = 60  # trigrams that a text counts for at most
 SMOOTH = 5.0  # pages that the wider group counts for in a host's mix
 
-UNSEEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
+# Parts left open reach to the end of the page or to the next tag, so that no stretch is searched twice.
+UNSEEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[a-z/!?][^<>]*>?", re.DOTALL | re.IGNORECASE)
+DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", re.IGNORECASE)
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -46,23 +46,25 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, np.ndarray]:
-    """Log trigram frequencies per language, from at most :data:`SAMPLE_ROWS` documents of each."""
+    """Log trigram frequencies per language, from about :data:`SAMPLE_ROWS` random documents of each, or all if fewer."""
     named = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in named.groupBy(language).count().collect()}
     share = reduce(lambda rest, kind: F.when(F.col(language) == kind, SAMPLE_ROWS / sizes[kind]).otherwise(rest), sizes, F.lit(0.0))
-    sample = named.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < share * 1_000_000).select(F.col(language).alias("lang"), F.col(text).alias("text"))
+    sample = named.where(F.rand(6) < share).select(F.col(language).alias("lang"), F.col(text).alias("text"))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for rows in batches:
-            for kind, body in zip(rows["lang"], rows["text"]):
+        for batch in batches:
+            for kind, body in zip(*(column.to_pylist() for column in batch.columns)):
                 totals[kind] = totals.get(kind, 0) + np.bincount(trigrams(body), minlength=BUCKETS)
-        yield pd.DataFrame({"lang": list(totals), "counts": [c.astype(np.int64).tobytes() for c in totals.values()]})
-
-    counts: dict[str, np.ndarray] = {}
-    for r in sample.mapInPandas(count, "lang string, counts binary").toLocalIterator():
-        counts[r.lang] = counts.get(r.lang, 0) + np.frombuffer(r.counts, np.int64)
-    return {kind: np.log((c + 0.5) / (c.sum() + 0.5 * BUCKETS)) for kind, c in sorted(counts.items())}
+        for kind, counts in totals.items():
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(seen)), pa.array(seen), pa.array(counts[seen])], names=["lang", "trigram", "n"])
+
+    counts = {kind: np.zeros(BUCKETS) for kind in sorted(sizes)}
+    for r in sample.mapInArrow(count, "lang string, trigram long, n long").groupBy("lang", "trigram").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts[r.lang][r.trigram] = r.n
+    return {kind: np.log((c + 0.5) / (c.sum() + 0.5 * BUCKETS)) for kind, c in counts.items()}
 
 
 def text_beliefs(pages: DataFrame, tables: dict[str, np.ndarray], key: str, url: str, markup: str) -> DataFrame:

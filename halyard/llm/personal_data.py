@@ -43,6 +43,7 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+SPACE = re.compile(r"\s")
 HINT = re.compile(r"[0-9@]")
 NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 BUCKETS = 4096  # of hashed features
@@ -97,12 +98,15 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def _open_spans(text: str) -> Iterator[tuple[int, int]]:
     for m in NUMBER.finditer(text):
         yield m.span()
-    at = text.find("@")
+    free, at = 0, text.find("@")
     while at >= 0:
-        before, after = text[max(0, at - 64):at].split(" ")[-1], re.split(r"\s", text[at + 1:at + 65], maxsplit=1)[0]
-        if before and after:
-            yield at - len(before), at + 1 + len(after)
-        at = text.find("@", at + 1 + len(after))
+        before = text[free:at]
+        start = at if before[-1:].isspace() else at - len(before.rsplit(None, 1)[-1]) if before else at
+        space = SPACE.search(text, at + 1)
+        free = space.start() if space else len(text)
+        if start < at and free > at + 1:
+            yield start, free
+        at = text.find("@", max(free, at + 1))
 
 
 def mentions(text: str) -> list[Mention]:

@@ -2,7 +2,7 @@
 
 Every rule looks at one document and may reject it.  A document is kept when
 no rule rejects it, so the order of the rules never changes a verdict, only
-the cost: :func:`plan_cascade` times each rule on a small sample, counts what
+the cost: :func:`plan_cascade` times each rule on a few documents of every task, counts what
 it rejects there and puts the rules with the most rejections per second first.
 Once a rule rejects a document, later rules are not evaluated for it, and a
 measure that no evaluated rule needs is never computed.
@@ -35,6 +35,7 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 SMALL = bytes(range(ord("a"), ord("z") + 1))
 CONTINUATION = bytes(range(0x80, 0xC0))
 WINDOW = 5
+TRIAL_ROWS = 50
 # Random odd factors that hash a window of word numbers to 64 bits.
 FACTORS = np.random.default_rng(5).integers(1 << 62, (1 << 63) - 1, WINDOW, dtype=np.uint64) | np.uint64(1)
 
@@ -131,27 +132,32 @@ def _texts(column: pa.Array) -> Iterator[bytes | None]:
         yield value.as_py()
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", sample_rows: int = 1000) -> list[Rule]:
-    """The rules, most rejections per second of work first, as measured on ``sample_rows`` documents.
+def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", known: Sequence[str] = ()) -> list[Rule]:
+    """The rules, most rejections per second of work first, as measured on the first :data:`TRIAL_ROWS` documents of every task.
 
-    Each rule is timed on its own, measures included.  The sample decides the
-    order only.  An empty table leaves the rules in the given order.
+    Each rule is timed on its own, with the measures it needs but those in
+    ``known``, which are computed anyway.  The trial decides the order only.  An
+    empty table leaves the rules in the given order.
     """
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(_texts(batch.column(0)))
+            texts = list(_texts(batch.column(0)[:TRIAL_ROWS]))
             spent, rejected = [], []
             for rule in rules:
+                ready = [Measures(t) for t in texts]
+                for m in ready:
+                    for name in known:
+                        getattr(m, name)
                 start = time.perf_counter()
-                rejected.append(sum(rule.rejects(Measures(t)) for t in texts))
+                rejected.append(sum(map(rule.rejects, ready)))
                 spent.append(time.perf_counter() - start)
             yield pa.RecordBatch.from_pydict({"rule": pa.array(range(len(rules)), pa.int32()), "spent": spent,
                                               "rejected": pa.array(rejected, pa.int64())})
+            return  # the rest of the task's documents need not be read
 
     rows = (
-        docs.select(text).limit(sample_rows)
-        .mapInArrow(trial, "rule int, spent double, rejected long")
+        docs.select(text).mapInArrow(trial, "rule int, spent double, rejected long")
         .groupBy("rule").agg(F.sum("spent").alias("spent"), F.sum("rejected").alias("rejected"))
         .collect()
     )
@@ -185,7 +191,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, key: str = "doc_id", t
     Returns ``key``, the :data:`MEASURES`, ``base_failed`` and ``kept``, one
     row per row of ``docs``.
     """
-    cascade = plan_cascade(docs, [r for r in rules if r not in BASE_RULES], text)
+    cascade = plan_cascade(docs, [r for r in rules if r not in BASE_RULES], text, MEASURES)
     source = docs.select(F.col(key), F.col(text))
     schema = T.StructType([source.schema[0], *(T.StructField(m, T.LongType()) for m in MEASURES),
                            T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType())])

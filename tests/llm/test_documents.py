@@ -252,6 +252,36 @@ def test_all_repeats_of_a_phone_number_are_masked():
     assert masked.count("[PHONE]") == 61 and "5602" not in masked
 
 
+def test_long_names_are_masked_whole():
+    # Made-up addresses that the e-mail pattern does not fit, since their domain has one part.
+    size = personal_data.OPEN + 1
+    even = np.full((personal_data.BUCKETS, size), -np.log(size))
+    sure = even.copy()
+    sure[:, 0] = 9.0
+    field = personal_data.Field(sure, even, np.zeros((size, size)))
+    for name, host in (("n" * 100, "intern"), ("x", "h" * 300), ("n" * 50_000, "h" * 50_000)):
+        assert personal_data.mask_text(f"Write to {name}@{host} or\t{name}@{host}\nsoon", field) == "Write to [EMAIL] or\t[EMAIL]\nsoon"
+
+
+def test_message_passing_equals_enumeration_on_chains():
+    size, chance = personal_data.OPEN + 1, np.random.default_rng(2)
+    for _ in range(20):
+        shape, cue = chance.normal(size=(2, personal_data.BUCKETS, size)) * 3
+        field = personal_data.Field(shape, cue, chance.normal(size=(size, size)))
+        labels = [int(chance.integers(size)) if chance.random() < 0.3 else personal_data.OPEN for _ in range(5)]
+        nodes = [personal_data.Mention(label, k, k + 1, k, int(chance.integers(99)), int(chance.integers(99))) for k, label in enumerate(labels)]
+        weights = np.zeros([size] * 5)
+        for place in np.ndindex(*weights.shape):
+            weights[place] = np.exp(
+                sum(shape[n.shape, at] + cue[n.cue, at] if n.label == personal_data.OPEN else -1e9 * (at != n.label) for n, at in zip(nodes, place))
+                + sum(field.chain[a, b] for a, b in zip(place, place[1:])))
+        expected = []
+        for k, label in enumerate(labels):
+            belief = weights.sum(axis=tuple(set(range(5)) - {k})) / weights.sum()
+            expected.append(int(belief.argmax()) if label == personal_data.OPEN and belief.max() >= personal_data.SURE else label)
+        assert field.label(nodes) == expected
+
+
 def test_single_mentions_are_judged_by_look_and_context(spark):
     # Made-up card and order numbers; one order number in ten passes for a card by chance.
     chance, cards, orders = random.Random(5), [], []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -56,6 +58,49 @@ def test_page_language_uses_text_markup_and_host(spark):
     assert page_language.page_languages(pages, page_language.fit(docs.limit(0))).where("lang IS NULL").count() == len(rows) + 1
 
 
+def test_page_language_equals_a_plain_version(spark):
+    # Made-up pages; one language is rare, so most tasks that count trigrams hold no text of it.
+    docs = spark.createDataFrame([(LATIN["en"], "en")] * 40 + [(LATIN["de"], "de")], "text string, lang string").repartition(16)
+    tables = page_language.fit(docs)
+    for lang, text in (("en", LATIN["en"]), ("de", LATIN["de"])):
+        grams = page_language.trigrams(text)
+        seen = np.bincount(grams, minlength=page_language.BUCKETS) * (40 if lang == "en" else 1)
+        assert np.allclose(tables[lang], np.log((seen + 0.5) / (seen.sum() + 0.5 * page_language.BUCKETS)))
+    texts = ["the house", "das haus und der hund", "with", "nicht", "the katze"]
+    pages = [(n, f"http://h{n % 2}.example.{'de' if n % 3 else 'com'}/", f"<html lang={'de' if n % 4 == 0 else 'en'}>{texts[n % 5]}") for n in range(11)]
+    got = {r.page_id: (r.lang, r.probability) for r in page_language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), tables).collect()}
+
+    def shares(logs):
+        power = np.exp(np.array(logs) - max(logs))
+        return power / power.sum()
+
+    kinds = ["de", "en"]
+    parts = []
+    for _, url, markup in pages:
+        grams = page_language.trigrams(" " + markup.split(">")[1])
+        logs = np.array([tables[k][grams].sum() for k in kinds]) * min(1, page_language.EVIDENCE / len(grams))
+        host = url.split("/")[2]
+        parts.append((logs, shares(logs), {"host": host, "domain": ".".join(host.split(".")[-2:]), "suffix": host.split(".")[-1], "declared": markup[11:13]}))
+    total = sum(p for _, p, _ in parts) + 1
+    for n, (logs, own, marks) in enumerate(parts):
+        seen = {by: sum((p for m, (_, p, other) in enumerate(parts) if m != n and other[by] == marks[by]), np.zeros(2)) for by in marks}
+        mix = total / total.sum()
+        for by in ("domain", "host"):
+            mix = (seen[by] + page_language.SMOOTH * mix) / (seen[by].sum() + page_language.SMOOTH)
+        final = shares(logs + np.log(mix) + sum(np.log((seen[by] + 0.5) / (total + 1)) for by in ("declared", "suffix")))
+        assert got[n][0] == kinds[final.argmax()] and abs(got[n][1] - final.max()) < 1e-9
+
+
+def test_markup_is_read_in_linear_time():
+    for part in ("<script ", "<html ", "<style>", "<!--", "<", "<html lang ", "</script ", "<a b"):
+        page = part * (1_000_000 // len(part))
+        start = time.perf_counter()
+        page_language.DECLARED.search(page)
+        page_language.UNSEEN.sub(" ", page)
+        assert time.perf_counter() - start < 1, part
+    assert page_language.UNSEEN.sub("|", "a<b>c</b> < 3<script>x<y</script>d<!-- e -->f") == "a|c| < 3|d|f"
+
+
 def test_nearest_finds_most_of_the_true_neighbours(spark):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(3000, 16)) * chance.uniform(0.5, 2, (3000, 1))
