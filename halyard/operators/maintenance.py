@@ -11,6 +11,7 @@ when adaptive execution measures them small.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,21 @@ def sync_inserts(derived: DataFrame, inserted: DataFrame, columns: Sequence[str]
     return derived.unionByName(inserted.select(*columns))
 
 
+def changes_row(columns: Sequence[str], null_safe: bool = False) -> Column:
+    """Whether some of ``columns`` differs between ``old_<c>`` and ``new_<c>``.
+
+    ``null_safe=False`` compares with ``!=``, which is NULL (not true) when
+    either side is NULL, so a change to or from NULL alone is missed;
+    ``null_safe=True`` treats NULL as a value.
+    """
+
+    def differs(c: str) -> Column:
+        o, n = F.col(f"old_{c}"), F.col(f"new_{c}")
+        return ~o.eqNullSafe(n) if null_safe else F.coalesce(o != n, F.lit(False))
+
+    return reduce(Column.__or__, map(differs, columns))
+
+
 def sync_updates(
     derived: DataFrame,
     changes: DataFrame,
@@ -109,21 +125,11 @@ def sync_updates(
     """Rewrite derived rows from before/after change pairs.
 
     ``changes`` holds ``old_<c>`` and ``new_<c>`` for the key and every column.
-    A change applies when some column differs.  ``null_safe=False`` compares
-    with ``!=``, which is NULL (not true) when either side is NULL, so a change
-    to or from NULL alone is missed; ``null_safe=True`` treats NULL as a value.
-    An applied change rewrites the derived row found by the old key.
+    A change applies when :func:`changes_row` finds a difference; it rewrites the
+    derived row found by the old key.
     """
     names = [key, *columns]
-
-    def differs(c: str) -> Column:
-        o, n = F.col(f"old_{c}"), F.col(f"new_{c}")
-        return ~o.eqNullSafe(n) if null_safe else F.coalesce(o != n, F.lit(False))
-
-    test = differs(names[0])
-    for c in names[1:]:
-        test = test | differs(c)
-    applied = changes.where(test).select(
+    applied = changes.where(changes_row(names, null_safe)).select(
         F.col(f"old_{key}").alias("__old"), *[F.col(f"new_{c}").alias(f"__new_{c}") for c in names],
         F.lit(True).alias("__hit"),
     )

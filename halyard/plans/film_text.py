@@ -13,11 +13,14 @@ for an insert, after values for a delete).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halyard.operators import maintenance as mt
+from halyard.operators.changes import apply_log
 
 COLUMNS = ["film_id", "title", "description"]
 
@@ -57,22 +60,6 @@ def apply_deletes(film_text: DataFrame, changes: DataFrame) -> DataFrame:
     return mt.sync_deletes(film_text, deleted, "film_id")
 
 
-def apply_changes(film_text: DataFrame, changes: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Apply a batch of changes in the order of ``seq``, whatever film ids they touch.
-
-    Changes of different films can be applied together.  Each round takes the
-    changes that no earlier one waits before: those that come first for the old
-    and for the new film id they name.  There are as many rounds as changes of
-    the busiest film in the batch, usually one.
-    """
-    out, pending = film_text, changes
-    while True:
-        named = pending.select("seq", F.explode(F.array("old_film_id", "new_film_id")).alias("film_id")).where("film_id IS NOT NULL")
-        first = named.groupBy("film_id").agg(F.min("seq").alias("first"))
-        later = named.join(first, "film_id").where("seq > first").select("seq").distinct()
-        ready = pending.join(later, "seq", "left_anti")
-        # Ready changes name different films, so the order of the kinds doesn't matter.
-        out = apply_inserts(apply_updates(apply_deletes(out, ready), ready, null_safe), ready)
-        pending = pending.join(later, "seq", "left_semi")
-        if pending.isEmpty():
-            return out
+def apply_changes(film_text: DataFrame, changes: DataFrame, null_safe: bool = False, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Apply any number of changes in the order of ``order``, whatever film ids they touch."""
+    return apply_log(film_text, changes, "film_id", COLUMNS[1:], order, null_safe)

@@ -2,5 +2,6 @@
 
 * ``iot_country_co2`` - per-country reading counts and mean CO2, each reading once.
 * ``film_text_sync``  - the film-text table kept in step with a change feed.
-* ``snapshots``       - versioned Parquet tables written by micro-batches.
+* ``device_status``   - the latest reading of every device.
+* ``version_log``     - tables kept as a base and a log of later changes.
 """

@@ -1,11 +1,10 @@
 """Keep the latest reading of every device from a stream of readings.
 
-Each micro-batch is reduced to one reading per device and merged into a table
-bucketed by device (see :mod:`halyard.streaming.bucketed`): batch ``n`` reads
-the buckets its devices fall in as of version ``n`` and writes them as version
-``n + 1``.  The greatest timestamp wins in whatever order readings arrive, so
-late and re-sent readings, batch sizes, restarts and replayed batches do not
-change the table, and no streaming state is needed.
+Each micro-batch is reduced to one reading per device and added to the table's
+version log (see :mod:`halyard.streaming.version_log`).  The greatest timestamp
+wins in whatever order readings arrive, so late and re-sent readings, batch
+sizes, restarts and replayed batches do not change the table, and no streaming
+state is needed.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from halyard.sources.schemas import IOT_SCHEMA
-from halyard.streaming import bucketed
+from halyard.streaming.version_log import VersionLog
 
 COLUMNS = ["device_id", "timestamp", "device_name", "cn", "battery_level", "c02_level", "humidity", "temp", "scale", "lcd"]
 SCHEMA = T.StructType([IOT_SCHEMA[name] for name in COLUMNS])
@@ -31,6 +30,10 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _table(spark: SparkSession, path: str) -> VersionLog:
+    return VersionLog(spark, path, lambda base, newer: latest_readings(base.union(newer.select(*COLUMNS))))
+
+
 def start(
     spark: SparkSession,
     feed_path: str,
@@ -38,20 +41,13 @@ def start(
     checkpoint_path: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the stream; returns the running query.  ``buckets`` must stay the same for one table."""
+    """Start the stream; returns the running query."""
     feed = spark.readStream.schema(IOT_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).parquet(feed_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_readings(batch).persist()
-        touched = bucketed.touched_buckets(newest.select("device_id"), buckets)
-        if touched:
-            stored = bucketed.read(spark, table_path, SCHEMA, up_to=batch_id, only=touched)
-            bucketed.write(latest_readings(stored.unionByName(newest)), table_path, "device_id", batch_id + 1, buckets, touched)
-        newest.unpersist()
-
-    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    table = _table(spark, table_path)
+    if table.base() is None:
+        table.write_base(spark.createDataFrame([], SCHEMA), 0)
+    writer = feed.writeStream.foreachBatch(lambda batch, batch_id: table.append(latest_readings(batch), batch_id + 1)).option("checkpointLocation", checkpoint_path)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -59,4 +55,4 @@ def start(
 
 def current(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest reading of every device as of the last committed batch."""
-    return bucketed.read(spark, table_path, SCHEMA)
+    return _table(spark, table_path).read()

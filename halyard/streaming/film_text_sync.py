@@ -1,40 +1,32 @@
 """Keep the film-text table in step with a stream of film changes.
 
-The change feed is read as a file stream; every micro-batch is merged into
-the table with :func:`halyard.plans.film_text.apply_changes`.  The table is
-bucketed by film id and versioned (see :mod:`halyard.streaming.bucketed`):
-batch ``n`` reads, for the buckets its changes touch, the latest version up to
-``n`` and writes those buckets as version ``n + 1``; untouched buckets are not
-rewritten.  Progress is kept in the checkpoint folder: after a stop or
-failure the query resumes at the first batch not committed, and a replayed
-batch rewrites its own version from the versions before it, so no change is
-applied twice.
+The change feed is read as a file stream.  Every micro-batch adds its changes to
+the table's version log (see :mod:`halyard.streaming.version_log`), which takes
+no join; readers, and now and then the stream itself, apply them to the last
+whole table with :func:`halyard.plans.film_text.apply_changes`.  Progress is kept
+in the checkpoint folder: after a stop or failure the query resumes at the first
+batch not committed, and a replayed batch writes its own version again, so no
+change is applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from halyard.plans import film_text as ft
-from halyard.streaming import bucketed
+from halyard.streaming.version_log import VersionLog
 
-SCHEMA = T.StructType(
-    [
-        T.StructField("film_id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-    ]
-)
 
+def _table(spark: SparkSession, path: str, null_safe: bool = False) -> VersionLog:
+    return VersionLog(spark, path, lambda base, changes: ft.apply_changes(base, changes, null_safe, ["version", "seq"]))
 
-def initialize(film_text: DataFrame, table_path: str, buckets: int = 16) -> None:
+
+def initialize(film_text: DataFrame, table_path: str) -> None:
     """Write the starting table as version 0 unless the table already has versions."""
-    if not bucketed.folders(film_text.sparkSession, table_path):
-        rows = film_text.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMA.fields])
-        bucketed.write(rows, table_path, "film_id", 0, buckets)
+    table = _table(film_text.sparkSession, table_path)
+    if table.base() is None:
+        table.write_base(ft.film_text_of(film_text), 0)
 
 
 def start(
@@ -45,31 +37,20 @@ def start(
     files_per_batch: int = 1,
     null_safe: bool = False,
     trigger_once_available: bool = True,
-    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the sync query; returns the running query.  ``buckets`` must match the table's."""
+    """Start the sync query; returns the running query.  Readers must pass the same ``null_safe``."""
     feed = (
         spark.readStream.schema(ft.CHANGE_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .parquet(feed_path)
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read for every kind of change
-        ids = batch.select(F.explode(F.array("old_film_id", "new_film_id")).alias("film_id"))
-        touched = bucketed.touched_buckets(ids, buckets)
-        if touched:
-            current = bucketed.read(spark, table_path, SCHEMA, up_to=batch_id, only=touched)
-            merged = ft.apply_changes(current, batch, null_safe)
-            bucketed.write(merged, table_path, "film_id", batch_id + 1, buckets, touched)
-        batch.unpersist()
-
-    writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    table = _table(spark, table_path, null_safe)
+    writer = feed.writeStream.foreachBatch(lambda batch, batch_id: table.append(batch, batch_id + 1)).option("checkpointLocation", checkpoint_path)
     if trigger_once_available:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current(spark: SparkSession, table_path: str) -> DataFrame:
+def current(spark: SparkSession, table_path: str, null_safe: bool = False) -> DataFrame:
     """The film-text table as of the last committed batch."""
-    return bucketed.read(spark, table_path, SCHEMA)
+    return _table(spark, table_path, null_safe).read()

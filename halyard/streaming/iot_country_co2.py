@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halyard.sources.schemas import IOT_SCHEMA
-from halyard.streaming import snapshots
+from halyard.streaming.version_log import VersionLog
 
 
 def country_co2(readings: DataFrame) -> DataFrame:
@@ -28,6 +28,11 @@ def country_co2(readings: DataFrame) -> DataFrame:
     )
 
 
+def _table(spark: SparkSession, path: str) -> VersionLog:
+    """The result table; every version is whole, so there are no changes to merge."""
+    return VersionLog(spark, path, lambda base, changes: base)
+
+
 def start(
     spark: SparkSession,
     feed_path: str,
@@ -44,8 +49,10 @@ def start(
         .load(feed_path)
     )
 
+    table = _table(spark, result_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(batch, result_path, batch_id + 1)
+        table.write_base(batch, batch_id + 1)
 
     writer = (
         country_co2(feed)
@@ -60,4 +67,4 @@ def start(
 
 def result(spark: SparkSession, result_path: str) -> DataFrame:
     """The per-country result as of the last committed batch."""
-    return snapshots.latest(spark, result_path)
+    return _table(spark, result_path).read()

@@ -7,11 +7,13 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from halyard.plans import film_text as ft
 from halyard.sources.schemas import IOT_SCHEMA
 from halyard.streaming.control import stop_between_batches
-from halyard.streaming import device_status, film_text_sync, iot_country_co2
+from halyard.streaming import device_status, film_text_sync, iot_country_co2, version_log
+from halyard.streaming.version_log import VersionLog
 
 
 def _write_feed(folder: str, batches: list[pa.Table]) -> None:
@@ -90,52 +92,41 @@ def test_film_text_stream_applies_changes_once_in_order(spark, tmp_out):
     assert safe == [(1, "A", "x"), (2, "B", "restored"), (3, "C", "z")]
 
 
-def test_snapshot_versions_survive_empty_tables(spark, tmp_out):
-    from halyard.streaming import snapshots
-
-    df = spark.createDataFrame([(1, "a")], "film_id long, title string")
-    snapshots.write_version(df, tmp_out, 0)
-    snapshots.write_version(df.where("film_id < 0"), tmp_out, 1)
-    assert snapshots.versions(spark, tmp_out) == [0, 1]
-    assert snapshots.read_version(spark, tmp_out, 1).count() == 0
-    assert snapshots.latest(spark, tmp_out).columns == ["film_id", "title"]
-    snapshots.write_version(df, tmp_out, 1)
-    assert snapshots.latest(spark, tmp_out).count() == 1
-
-
-def test_bucketed_versions_rewrite_only_touched_buckets(spark, tmp_out):
-    from pyspark.sql import types as T
-
-    from halyard.streaming import bucketed
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    rows = spark.createDataFrame([(i, f"v{i}") for i in range(20)], schema)
-    bucketed.write(rows, tmp_out, "k", 0, buckets=4)
-    assert sorted(bucketed.folders(spark, tmp_out)) == [0, 1, 2, 3]
-    b7 = bucketed.touched_buckets(spark.createDataFrame([(7,), (None,)], "k long"), 4)
-    mine = bucketed.read(spark, tmp_out, schema, up_to=0, only=b7)
-    emptied = mine.where("k < 0")  # every row of the touched bucket deleted
-    bucketed.write(emptied, tmp_out, "k", 1, buckets=4, touched=b7)
-    left = sorted(r.k for r in bucketed.read(spark, tmp_out, schema).collect())
-    gone = sorted(r.k for r in mine.collect())
-    assert 7 in gone and left == sorted(set(range(20)) - set(gone))
-    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, up_to=0).collect()) == list(range(20))
-    bucketed.write(emptied, tmp_out, "k", 1, buckets=4, touched=b7)  # replaying a version changes nothing
-    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema).collect()) == left
-
-
-def test_bucketed_listing_falls_back_when_a_bucket_folder_is_missing(spark, tmp_out):
-    from pyspark.sql import types as T
-
-    from halyard.streaming import bucketed
-
-    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
-    rows = spark.createDataFrame([(i, "x") for i in range(8)], schema)
-    bucketed.write(rows, tmp_out, "k", 0, buckets=2)
-    # A bucket number the table was never written with: its folder does not exist.
-    found = bucketed.folders(spark, tmp_out, only=[0, 5])
-    assert found == {0: [0]}
-    assert sorted(r.k for r in bucketed.read(spark, tmp_out, schema, only=[0, 1]).collect()) == list(range(8))
+def test_version_log_shows_whole_versions_only(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(version_log, "SHARE", 1e9)  # nothing is merged
+    log = VersionLog(spark, f"{tmp_out}/table", lambda base, changes: base.union(changes.select("k")))
+    rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k long")
+    content = lambda **at: sorted(r.k for r in log.read(**at).collect())
+    with pytest.raises(FileNotFoundError):
+        log.read()
+    log.write_base(rows(*range(100, 2000)), 0)
+    log.append(rows(1), 1)
+    log.append(rows(), 2)  # a version may be empty
+    log.append(rows(3), 3)
+    log.append(rows(3), 3)  # a replayed version replaces itself
+    assert content()[:3] == [1, 3, 100] and content(up_to=2)[:2] == [1, 100] and content(up_to=0)[0] == 100
+    # Versions whose writing was cut short: their folders lack the mark of completion.
+    os.remove(f"{tmp_out}/table/changes/version=3/_SUCCESS")
+    rows(4).write.parquet(f"{tmp_out}/table/base/version=3")
+    os.remove(f"{tmp_out}/table/base/version=3/_SUCCESS")
+    assert content()[:2] == [1, 100]
+
+
+def test_version_log_merges_changes_and_keeps_what_others_wrote(spark, tmp_out):
+    merge = lambda base, changes: base.union(changes.select("k"))
+    rows = lambda *keys: spark.createDataFrame([(k,) for k in keys], "k long")
+    first = VersionLog(spark, f"{tmp_out}/table", merge)
+    first.write_base(rows(0), 0)
+    first.append(rows(1), 1)  # as large as the base, so it is merged at once
+    assert first.base() == 1 and first.changes(1) == []
+    later = VersionLog(spark, f"{tmp_out}/table", merge)
+    for version in range(2, 6):
+        later.append(rows(version), version)
+        assert sorted(r.k for r in later.read().collect()) == list(range(version + 1))
+    # The base before the last one stays for readers and for a replay of the last version; so do all versions of the other run.
+    assert sorted(os.listdir(f"{tmp_out}/table/base")) == [f"version={v}" for v in (0, 1, 4, 5)]
+    later.append(rows(5), 5)
+    assert sorted(r.k for r in later.read().collect()) == list(range(6))
 
 
 def test_film_text_stream_gives_one_table_for_any_batch_size(spark, tmp_out):
