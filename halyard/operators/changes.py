@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.operators.maintenance import changes_row
+from halyard.session import stored
 
 
 def apply_log(table: DataFrame, log: DataFrame, key: str, columns: Sequence[str], order: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -70,7 +71,7 @@ def _follow(arrived: DataFrame) -> DataFrame:
     """(at, gone, row) of every arrival at the end of its chain."""
     fates = arrived.select("at", F.when(~F.col("next.gone"), F.col("next.at")).alias("next"), F.coalesce("next.gone", F.lit(False)).alias("gone"), "row")
     while True:
-        fates = fates.checkpoint()
+        fates = stored(fates, "changes-followed")
         if fates.where("next IS NOT NULL").isEmpty():
             return fates.drop("next")
         later = fates.select(F.col("at").alias("next"), F.col("next").alias("after"), F.col("gone").alias("lost"), F.col("row").alias("moved"))

@@ -175,11 +175,14 @@ def row_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("#", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in cols])
 
 
+def row_hash(cols: Sequence[str]) -> Column:
+    """The integer whose hex digits are the first 15 of the row text's MD5."""
+    return F.conv(F.substring(F.md5(row_text(cols)), 1, 15), 16, 10).cast(T.DecimalType(38, 0))
+
+
 def fingerprint(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: ``records`` and ``fingerprint``, the exact decimal sum over rows of
-    the integer whose hex digits are the first 15 of the row text's MD5."""
-    h = F.conv(F.substring(F.md5(row_text(cols)), 1, 15), 16, 10).cast(T.DecimalType(38, 0))
+    """One row: ``records`` and ``fingerprint``, the exact decimal sum over rows of :func:`row_hash`."""
     return df.agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(h), F.lit(0).cast(T.DecimalType(38, 0))).cast(T.DecimalType(38, 0)).alias("fingerprint"),
+        F.coalesce(F.sum(row_hash(cols)), F.lit(0).cast(T.DecimalType(38, 0))).cast(T.DecimalType(38, 0)).alias("fingerprint"),
     )

@@ -232,3 +232,36 @@ SELECT * REPLACE (CAST(try_strptime(CallDate, '%m/%d/%Y') AS TIMESTAMP) AS CallD
 
 def response_delay_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return response_delay_percentiles(_calls(spark, root))
+
+
+# ---------------------------------------------------------------- delays over time
+
+SKETCH_SIZE = 2000  # keeps the share of smaller delays right within 0.005
+
+
+def daily_delays(calls: DataFrame) -> DataFrame:
+    """One summary per neighbourhood and day: the number of delays and a mergeable sketch of them."""
+    day = F.to_date(parse_timestamp("CallDate")).alias("day")
+    return (
+        calls.where("Neighborhood IS NOT NULL AND Delay IS NOT NULL AND NOT isnan(Delay)").select("Neighborhood", day, "Delay").where("day IS NOT NULL")
+        .groupBy("Neighborhood", "day").agg(F.count("*").alias("delays"), F.kll_sketch_agg_float("Delay", SKETCH_SIZE).alias("sketch"))
+    )
+
+
+def delay_trend(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Median and 90th percentile of the delays in the ``days`` days up to each day that has a summary.
+
+    Only the summaries of :func:`daily_delays` are read.  The result is within
+    0.01 of the right share of smaller delays.
+    """
+    asked = summaries.select("Neighborhood", "day")
+    periods = summaries.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1)))).join(asked, ["Neighborhood", "day"], "left_semi")
+    merged = periods.groupBy("Neighborhood", "day").agg(F.sum("delays").alias("delays"), F.kll_merge_agg_float("sketch", SKETCH_SIZE).alias("sketch"))
+    at = {name: F.kll_sketch_get_quantile_float("sketch", F.lit(share)).alias(name) for name, share in (("median_delay", 0.5), ("p90_delay", 0.9))}
+    return merged.select("Neighborhood", "day", "delays", *at.values())
+
+
+def delay_trend_job(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Store the daily summaries of ``fire_calls`` at ``path`` and answer from them."""
+    files.write_parquet(daily_delays(files.table(spark, root, "fire_calls")), path)
+    return delay_trend(files.parquet(spark, path))

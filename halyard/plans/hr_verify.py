@@ -4,17 +4,21 @@ The chained digest of a key range hashes its rows in key order, each step with
 the digest so far (:func:`range_checksum`); ranges run in parallel and a
 difference is located.  Fingerprints (:func:`table_fingerprints`) do not depend
 on row order, so copies can be compared however they are stored;
-:func:`reconcile_fingerprints` compares them with an expected manifest.
+:func:`reconcile_fingerprints` compares them with an expected manifest.  A kept
+manifest with fingerprints per key range leads :func:`load_differences` to the
+rows that changed since an earlier load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.operators.checksum import chained_digest, fingerprint
+from halyard.operators.checksum import chained_digest, fingerprint, row_text
+from halyard.operators.range_tree import TOP, differing_ranges, range_of, range_tree
 from halyard.sources import files
 
 HR_TABLES = ["employees", "departments", "dept_manager", "dept_emp", "titles", "salaries"]
@@ -116,9 +120,45 @@ def verdict(compared: DataFrame) -> DataFrame:
     return compared.agg(overall("records_match").alias("records"), overall("fingerprint_match").alias("fingerprints"))
 
 
-def keep_manifest(found: DataFrame, table: str) -> None:
+def load_manifest(tables: dict[str, DataFrame]) -> DataFrame:
+    """Counts and fingerprints of every table and of its key ranges (table_name, level, part, records, fingerprint)."""
+    return reduce(DataFrame.union, (
+        range_tree(df, FINGERPRINT_COLUMNS[name], _range_key(name)).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()))
+
+
+def _range_key(table: str) -> Column:
+    """Ranges are over employee numbers; departments have none and are spread by a hash."""
+    return F.crc32(F.col("dept_no").cast("binary")) if table == "departments" else F.col("emp_no")
+
+
+def keep_manifest(manifest: DataFrame, table: str) -> None:
     """Keep a manifest as a managed table, to compare later loads with it."""
-    found.write.mode("overwrite").saveAsTable(table)
+    manifest.write.mode("overwrite").partitionBy("level").saveAsTable(table)
+
+
+def compare_manifests(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Whether counts and contents of each table agree, as :func:`reconcile_fingerprints` tells it."""
+    whole = [m.where(F.col("level") == TOP).select("table_name", "records", "fingerprint") for m in (later, earlier)]
+    return reconcile_fingerprints(*whole)
+
+
+def load_differences(earlier: dict[str, DataFrame], later: dict[str, DataFrame], kept: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows that occur more often in one load than in the other, with their number in each.
+
+    ``kept`` and ``found`` are the loads' manifests; only rows in key ranges
+    whose fingerprints differ are compared.  Needs a checkpoint folder.
+    """
+    ranges = differing_ranges(kept, found)
+    rows = [
+        df.select(F.lit(name).alias("table_name"), range_of(_range_key(name)).alias("part"), row_text(FINGERPRINT_COLUMNS[name]).alias("row_text"),
+                  F.lit(side).alias("side"))
+        for side, tables in enumerate((earlier, later)) for name, df in tables.items()
+    ]
+    counted = [F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(("earlier_rows", "later_rows"))]
+    return (
+        reduce(DataFrame.union, rows).join(ranges, ["table_name", "part"], "left_semi")
+        .groupBy("table_name", "row_text").agg(*counted).where("earlier_rows != later_rows")
+    )
 
 
 def hr_tables(spark: SparkSession, root: str, names: Sequence[str] = HR_TABLES) -> dict[str, DataFrame]:
