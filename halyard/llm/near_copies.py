@@ -18,13 +18,14 @@ buckets.  In a group of copies that is usually their original, so a group of any
 size is tied together by a number of comparisons proportional to its size.  In
 buckets that still hold members of different groups, every member outside the
 largest group is then compared with all members of other groups, so that no pair
-of a bucket is left out.
+of a bucket is left out.  Where thousands of texts follow one template but are less
+alike than the limit, this step grows with the square of their bucket.
 
 Links.  Signatures only choose the pairs worth a look; a link needs a similarity
 of :data:`SIMILAR` between the windows of the two texts themselves.  Groups are
 the connected components of the links, found by repeated joins.
 
-Words are lower-cased.  A text of fewer than five words is one window.  A text
+Words are compared without regard to the case of ASCII letters.  A text of fewer than five words is one window.  A text
 without words, NULL included, is a near copy of nothing.
 """
 
@@ -225,7 +226,7 @@ def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """The pairs whose texts have a similarity of at least :data:`SIMILAR`."""
     pairs = saved(pairs, "near-copies-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
-    windows = saved(text_windows(docs.join(needed, F.col(key) == F.col("__id"), "left_semi"), key, text), "near-copies-windows")
+    windows = saved(text_windows(docs.select(F.col(key).alias("__id"), text).join(needed, "__id", "left_semi"), "__id", text), "near-copies-windows")
     both = (
         pairs.join(windows.toDF("a", "left"), "a").join(windows.toDF("b", "right"), "b")
         .withColumn("shared", F.size(F.array_intersect("left", "right")))
