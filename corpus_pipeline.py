@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept and ``folder`` holds the other tables, and returns a DataFrame.
 Every stage's result is written and read back before the next one starts.
+
+A NULL or empty text is rejected by the quality rules like any other without
+words.  Of repeated texts the near-copy stage keeps the one with the least id.
+Texts of any length are read whole.  Without documents the result is empty.
 """
 
 from __future__ import annotations
