@@ -142,7 +142,7 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
 
     def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = list(_texts(batch.column(0)[:TRIAL_ROWS]))
+            texts = list(_texts(batch.column(0)))
             spent, rejected = [], []
             for rule in rules:
                 ready = [Measures(t) for t in texts]
@@ -154,10 +154,11 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "te
                 spent.append(time.perf_counter() - start)
             yield pa.RecordBatch.from_pydict({"rule": pa.array(range(len(rules)), pa.int32()), "spent": spent,
                                               "rejected": pa.array(rejected, pa.int64())})
-            return  # the rest of the task's documents need not be read
 
+    # The lower bits number the rows of each task, so only the chosen ones reach Python.
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     rows = (
-        docs.select(text).mapInArrow(trial, "rule int, spent double, rejected long")
+        docs.select(text, place.alias("place")).where(F.col("place") < TRIAL_ROWS).select(text).mapInArrow(trial, "rule int, spent double, rejected long")
         .groupBy("rule").agg(F.sum("spent").alias("spent"), F.sum("rejected").alias("rejected"))
         .collect()
     )
