@@ -15,11 +15,14 @@ Joins.  Texts with the same windows are one class from the start.  The others
 meet where all ``ROWS`` coordinates of a band agree.  First every member of such
 a bucket is compared with one other, the member that meets most texts in all its
 buckets.  In a group of copies that is usually their original, so a group of any
-size is tied together by a number of comparisons proportional to its size.  In
-buckets that still hold members of different groups, every member outside the
-largest group is then compared with all members of other groups, so that no pair
-of a bucket is left out.  Where thousands of texts follow one template but are less
-alike than the limit, this step grows with the square of their bucket.
+size is tied together by a number of comparisons proportional to its size.
+
+Buckets may still hold members of different groups, as when thousands of texts
+follow one template but are less alike than the limit.  Comparing all of them
+would grow with the square of the bucket.  Instead texts meet on what sets them
+apart: two texts unlike the centre on their rarest windows, and one like the
+centre with one unlike it on changes they share.  Both rules leave out only
+pairs that can't be similar.
 
 Links.  Signatures only choose the pairs worth a look; a link needs a similarity
 of :data:`SIMILAR` between the windows of the two texts themselves.  Groups are
@@ -37,7 +40,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +51,8 @@ SIMILAR = 0.8
 SIZE, ROWS = 256, 8
 DOUBT = 0.06  # over two standard errors of an estimate, so that few copies at the limit are missed
 DARTS = SIZE * (np.log(SIZE) + 2)
+APART = (1 - SIMILAR) / (1 + SIMILAR)  # of two similar texts' windows, counted together, at most so many are not shared
+SLACK = 1e-6  # keeps bounds that are whole numbers from being missed by rounding
 BLOCK_WORDS = 150_000
 FACTORS = np.random.default_rng(10).integers(1 << 62, (1 << 63) - 1, ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -188,11 +193,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _central_pairs(crowded: DataFrame, sketch: DataFrame) -> DataFrame:
-    """Pairs (a > b) worth a look of each bucket's members with the one that meets most texts."""
-    met = crowded.groupBy("id").agg(F.sum("members").alias("met"))
-    central = crowded.join(met, "id").groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("b"))
-    pairs = _ordered(crowded.withColumnRenamed("id", "a").join(central, "band").where("a != b"))
+def _alike(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
+    """The pairs (a, b) worth a look by their sketches."""
     return (
         pairs.join(sketch.select(F.col("id").alias("a"), F.col("sketch").alias("left")), "a")
         .join(sketch.select(F.col("id").alias("b"), F.col("sketch").alias("right")), "b")
@@ -200,33 +202,83 @@ def _central_pairs(crowded: DataFrame, sketch: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(crowded: DataFrame, sketch: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs (a > b) worth a look that share a bucket but no group."""
+def _with_centre(crowded: DataFrame) -> DataFrame:
+    """``crowded`` with each bucket's ``centre``, the member that meets most texts in all its buckets."""
+    met = crowded.groupBy("id").agg(F.sum("members").alias("met"))
+    return crowded.join(crowded.join(met, "id").groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("centre")), "band")
+
+
+def _rarest(rows: DataFrame, text: list[str], keep: Column) -> DataFrame:
+    """Each text's ``keep`` windows with the least ``holders``; ``rest`` counts a window and those after it."""
+    order = Window.partitionBy(*text).orderBy("holders", "window")
+    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= keep).withColumn("rest", F.col("total") - F.col("place") + 1)
+
+
+def _far_pairs(windows: DataFrame) -> DataFrame:
+    """All pairs (a > b) of similar texts, and few others, among the given ones.
+
+    Similar texts lack at most a fifth of each other's windows, so they share
+    one of the rarest fifth and one more.  From the first that they share on,
+    both must have enough windows left to be similar.
+    """
+    rows = windows.select("id", F.size("windows").alias("total"), F.explode("windows").alias("window"))
+    held = rows.groupBy("window").agg(F.count("*").alias("holders"))
+    rare = _rarest(rows.join(held, "window"), ["id"], F.floor(F.col("total") * (1 - SIMILAR) + SLACK) + 1).where("holders > 1")
+    left, right = (rare.select("window", F.col("id").alias(n), F.col("total").alias(f"total_{n}"), F.col("rest").alias(f"rest_{n}")) for n in "ab")
+    shared = (F.col("total_a") + F.col("total_b")) * SIMILAR / (1 + SIMILAR) - SLACK
+    return left.join(right, "window").where((F.col("a") > F.col("b")) & (F.least("rest_a", "rest_b") >= shared)).select("a", "b").distinct()
+
+
+def _near_far_pairs(changes: DataFrame) -> DataFrame:
+    """All pairs (a > b) of similar texts, and few others, of which one resembles their centre and the other doesn't.
+
+    ``changed`` holds the windows that a text has added to its centre or removed from it.
+    Two texts differ by the changes that they don't share, and similar texts by at
+    most a ninth of their windows, counted together.  The centre itself differs more from the far
+    text, so the pair shares over half of the near text's changes, adjusted for its
+    length, and one of the other half and one more, of which the rarest are taken.
+    """
+    rows = changes.select("centre", "id", "near", "size", "central", F.size("changed").alias("total"), F.explode("changed").alias("window"))
+    far = rows.where("NOT near").select("centre", "window", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("total").alias("total_a"))
+    held = far.groupBy("centre", "window").agg(F.count("*").alias("holders"))
+    near = rows.where("near").join(held, ["centre", "window"], "left").fillna(0, ["holders"])
+    needed = F.floor((F.col("total") + (F.col("central") - F.col("size")) * APART) / 2 - SLACK) + 1
+    rare = _rarest(near, ["centre", "id"], F.col("total") - needed + 1).where("holders > 0")
+    shared = (F.col("total_a") + F.col("total") - (F.col("size_a") + F.col("size")) * APART) / 2 - SLACK
+    return _ordered(rare.withColumnRenamed("id", "b").join(far, ["centre", "window"]).where(F.col("rest") >= shared))
+
+
+def _remaining_pairs(crowded: DataFrame, sketch: DataFrame, links: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The pairs (a > b) worth a look that share a bucket but are not yet connected by ``links``."""
     # The two members of the smallest buckets have met by now.
     labelled = (
-        crowded.where("members > 2").select("band", "id").join(groups.toDF("id", "least"), "id", "left")
-        .withColumn("least", F.coalesce("least", "id"))
-    )
-    mixed = (
-        labelled.groupBy("band", "least").agg(F.count("*").alias("size"))
-        .groupBy("band").agg(F.count("*").alias("groups"), F.max(F.struct("size", "least"))["least"].alias("largest")).where("groups > 1")
+        crowded.where("members > 2").join(components(links).toDF("id", "least"), "id", "left").withColumn("least", F.coalesce("least", "id"))
     )
-    rows = saved(labelled.join(mixed, "band").join(sketch.select("id", "sketch"), "id")
-                 .select("band", "id", "least", "largest", "sketch"), "near-copies-mixed")
-    outside = rows.where("least != largest").select("band", F.col("id").alias("a"), F.col("least").alias("la"), F.col("sketch").alias("left"))
-    others = rows.select("band", F.col("id").alias("b"), F.col("least").alias("lb"), "largest", F.col("sketch").alias("right"))
-    # Two members outside the largest group meet once.
-    apart = (F.col("la") != F.col("lb")) & ((F.col("lb") == F.col("largest")) | (F.col("a") > F.col("b")))
-    alike = agreement(F.col("left"), F.col("right")) >= SIMILAR - DOUBT
-    pairs = outside.withColumnRenamed("band", "band_a").join(others, (F.col("band_a") == F.col("band")) & apart & alike)
-    return _ordered(pairs.select("a", "b"))
+    mixed = labelled.groupBy("band").agg(F.min("least").alias("low"), F.max("least").alias("high")).where("low < high")
+    met = saved(labelled.join(mixed, "band", "left_semi").where("id != centre").select("id", "centre").distinct(), "near-copies-mixed")
+    windows = _windows_of(met.select(F.explode(F.array("id", "centre")).alias("id")), docs, key, text)
+    own, theirs = F.size("windows"), F.size("central")
+    changes = saved(
+        met.join(windows, "id").join(windows.toDF("centre", "central"), "centre")
+        .withColumn("added", F.array_except("windows", "central")).withColumn("removed", F.array_except("central", "windows"))
+        .select("id", "centre", F.concat("added", "removed").alias("changed"),
+                own.alias("size"), theirs.alias("central"),
+                ((own - F.size("added")) / (theirs + F.size("added")) >= SIMILAR).alias("near")), "near-copies-changes")
+    far = windows.join(changes.where("NOT near").select("id").distinct(), "id", "left_semi")
+    direct = _ordered(changes.where("near").select(F.col("id").alias("a"), F.col("centre").alias("b"))).join(links, ["a", "b"], "left_anti")
+    return _alike(_far_pairs(far).union(_near_far_pairs(changes)).distinct(), sketch).union(direct).distinct()
+
+
+def _windows_of(ids: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id, windows) of the texts with the given ids."""
+    chosen = docs.select(F.col(key).alias("__id"), text).join(ids.select(F.col("id").alias("__id")).distinct(), "__id", "left_semi")
+    return saved(text_windows(chosen, "__id", text).dropDuplicates(["id"]), "near-copies-windows")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """The pairs whose texts have a similarity of at least :data:`SIMILAR`."""
     pairs = saved(pairs, "near-copies-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("__id")).distinct()
-    windows = saved(text_windows(docs.select(F.col(key).alias("__id"), text).join(needed, "__id", "left_semi"), "__id", text), "near-copies-windows")
+    windows = _windows_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs, key, text)
     both = (
         pairs.join(windows.toDF("a", "left"), "a").join(windows.toDF("b", "right"), "b")
         .withColumn("shared", F.size(F.array_intersect("left", "right")))
@@ -271,9 +323,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     same = all_sketches.groupBy("same").agg(F.min("id").alias("first"))
     one_each = all_sketches.join(same.select(F.col("first").alias("id")), "id", "left_semi")
     bucketed = one_each.select("id", F.explode("bands").alias("band"))
-    crowded = saved(bucketed.join(bucketed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "near-copies-buckets")
-    links = saved(_links(_central_pairs(crowded, one_each), docs, key, text), "near-copies-links")
-    more = _links(_remaining_pairs(crowded, one_each, components(links)), docs, key, text)
+    crowded = saved(bucketed.join(bucketed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "near-copies-crowded")
+    crowded = saved(_with_centre(crowded), "near-copies-buckets")
+    central = _ordered(crowded.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")))
+    links = saved(_links(_alike(central, one_each), docs, key, text), "near-copies-links")
+    more = _links(_remaining_pairs(crowded, one_each, links, docs, key, text), docs, key, text)
     groups = components(links.union(more))
     of_class = same.join(groups.toDF("first", "least"), "first", "left").select("same", F.coalesce("least", "first").alias("group_id"))
     members = all_sketches.select("id", "same").join(of_class, "same").groupBy("id").agg(F.min("group_id").alias("group_id"))

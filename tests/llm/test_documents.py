@@ -224,6 +224,41 @@ def test_texts_of_one_template_below_the_limit_all_stay(spark):
     assert len(set(least)) > 150 and {r.doc_id for r in near_copies.keep_one(docs).collect()} == set(least)
 
 
+def test_rules_for_mixed_buckets_leave_out_no_similar_pair(spark):
+    rng = random.Random(3)
+    centre = frozenset(range(100))
+    sets = [centre]
+    for n in range(250):
+        # Each set changes an earlier one, so that many pairs share changes to the centre.
+        base = sorted(rng.choice(sets[:20]))
+        gone = rng.sample(base, rng.randrange(0, 14))
+        sets.append(frozenset(base) - set(gone) | {1000 * n + 1000 + k for k in range(rng.randrange(0, 14))})
+
+    def alike(a: frozenset, b: frozenset) -> bool:
+        return len(a & b) / len(a | b) >= 0.8
+
+    near = [alike(s, centre) for s in sets]
+    similar = {(a, b) for a in range(1, len(sets)) for b in range(1, a) if alike(sets[a], sets[b])}
+
+    windows = spark.createDataFrame([(n, sorted(s)) for n, s in enumerate(sets) if not near[n]], "id long, windows array<long>")
+    found = {tuple(p) for p in near_copies._far_pairs(windows).collect()}
+    wanted = {(a, b) for a, b in similar if not near[a] and not near[b]}
+    assert len(wanted) > 50 and wanted <= found
+
+    changes = spark.createDataFrame(
+        [(0, n, near[n], len(s), len(centre), sorted(s ^ centre)) for n, s in enumerate(sets) if n],
+        "centre long, id long, near boolean, size int, central int, changed array<long>")
+    found = {tuple(p) for p in near_copies._near_far_pairs(changes).collect()}
+    wanted = {(a, b) for a, b in similar if near[a] != near[b]}
+    assert len(wanted) > 50 and wanted <= found
+
+
+def test_texts_of_one_template_are_not_all_compared(spark):
+    sets = [set(range(200)) | {1000 * n + 1000 + i for i in range(35)} for n in range(400)]
+    windows = spark.createDataFrame([(n, sorted(s)) for n, s in enumerate(sets)], "id long, windows array<long>")
+    assert near_copies._far_pairs(windows).count() == 0
+
+
 def test_personal_data_spans_and_masks(spark, odd):
     # Made-up contact data; the card number is a well-known test number.
     text = "Mail jo.doe@mail.example.com or +1 (474) 555-5602 from 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111. Again: (474) 555-5602."
