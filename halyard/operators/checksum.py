@@ -9,15 +9,16 @@ Two kinds of digest:
   of every row, a plain aggregation that runs fully in parallel and does not
   depend on row order or storage.
 
-How the chained digest runs on a cluster:
+A group is folded whole by one task, after a hash partitioning by group and a
+sort that spills to disk.  Only groups of more than :data:`WHOLE_ROWS` rows are
+spread over tasks:
 
-1. The rows are range-partitioned on (group, sort key) - a distributed sort,
+1. Their rows are range-partitioned on (group, sort key) - a distributed sort,
    so no task sorts more than its share even when one group holds a third of
    the table - and checkpointed, which fixes each partition's rows and order.
 2. A small aggregation finds each partition's first and last group.  A group
    whose rows continue from the previous partition is a *continuation*.
-3. One parallel pass folds every group segment that starts in its partition
-   (most groups start and end in one partition and are finished here).
+3. One parallel pass folds every group segment that starts in its partition.
 4. Continuations are folded partition after partition, each seeded with the
    digest its group reached in the partition before; only that digest travels
    between the steps, and each step reads one partition.
@@ -32,7 +33,7 @@ import hashlib
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ from pyspark.sql import types as T
 
 from halyard.operators.audit import NULL_TEXT
 
+WHOLE_ROWS = 5_000_000  # a group of up to so many rows is folded by one task
+
 _HASHES = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256}
 
 # The fold functions below run in Python workers.  Ship this module's code with
@@ -66,7 +69,7 @@ def _out_schema(algos: Sequence[str]) -> T.StructType:
 
 
 def _fold_segments(algos: Sequence[str], continued: dict[int, int]):
-    """mapInPandas body: fold each group segment that starts in its partition.
+    """mapInArrow body: fold each group segment that starts in its partition.
 
     Input rows (__p, __g, __t) arrive in partition order.  Rows of the group a
     partition continues (``continued[p]``) are skipped; they are folded later
@@ -75,11 +78,15 @@ def _fold_segments(algos: Sequence[str], continued: dict[int, int]):
     hashes = [_HASHES[a] for a in algos]
     blank = ["" for _ in algos]
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def table(done: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int64(), pa.int64(), *(pa.string() for _ in algos)]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done), types)], names=["__g", "records", *algos])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, count, digests, done = None, 0, blank, []
-        for pdf in batches:
-            for p, g, t in zip(pdf["__p"].tolist(), pdf["__g"].tolist(), pdf["__t"].tolist()):
-                if continued.get(p) == g:
+        for batch in batches:
+            for p, g, t in zip(*(column.to_pylist() for column in batch.columns)):
+                if p in continued and continued[p] == g:
                     continue
                 if count == 0 or g != current:
                     if count:
@@ -88,12 +95,12 @@ def _fold_segments(algos: Sequence[str], continued: dict[int, int]):
                 count += 1
                 digests = _step(digests, t, hashes)
             if len(done) >= 4096:
-                yield pd.DataFrame(done, columns=["__g", "records", *algos])
+                yield table(done)
                 done = []
         if count:
             done.append((current, count, *digests))
         if done:
-            yield pd.DataFrame(done, columns=["__g", "records", *algos])
+            yield table(done)
 
     return fold
 
@@ -114,33 +121,12 @@ def _fold_continuation(group: int, seeds: list[str], algos: Sequence[str]):
     return fold
 
 
-def chained_digest(
-    df: DataFrame,
-    group: Column,
-    order: Sequence[str],
-    cols: Sequence[str],
-    algos: Sequence[str] = ("md5",),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Row count and chained digest per group (a bigint ``group`` expression, e.g. a key range).
-
-    Rows are ordered by ``order`` and then by the remaining ``cols``
-    (ascending, NULL first), so ties are ordered by value and the result does
-    not depend on storage or partitioning.  Returns one row per group:
-    ``__g``, ``records`` and one hex digest column per algorithm.  Needs the
-    session's checkpoint folder (see the module notes for the plan).
-
-    ``partitions`` defaults to the session's ``spark.sql.shuffle.partitions``.
-    """
-    spark = df.sparkSession
-    algos = list(algos)
-    tie = [c for c in cols if c not in order]
-    sort_exprs = [F.asc_nulls_first(c) for c in [*order, *tie]]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _split_digest(rows: DataFrame, sort: Sequence[Column], algos: Sequence[str], partitions: int) -> DataFrame:
+    """Chained digests of groups too long for one task; ``rows`` hold __g, the sort columns and __t."""
+    spark = rows.sparkSession
     ordered = (
-        df.select(group.cast("long").alias("__g"), *order, *tie, chain_text(cols).alias("__t"))
-        .repartitionByRange(n, "__g", *sort_exprs)
-        .sortWithinPartitions("__g", *sort_exprs)
+        rows.repartitionByRange(partitions, "__g", *sort)
+        .sortWithinPartitions("__g", *sort)
         .select(F.spark_partition_id().alias("__p"), "__g", "__t")
         .checkpoint()
     )
@@ -148,11 +134,8 @@ def chained_digest(
         (r["__p"], r["first"], r["last"])
         for r in ordered.groupBy("__p").agg(F.min("__g").alias("first"), F.max("__g").alias("last")).collect()
     )
-    continued: dict[int, int] = {}
-    for (_, _, last_prev), (p, first, _) in zip(bounds, bounds[1:]):
-        if first == last_prev:
-            continued[p] = first
-    segments = ordered.mapInPandas(_fold_segments(algos, continued), _out_schema(algos))
+    continued = {p: first for (_, _, last), (p, first, _) in zip(bounds, bounds[1:]) if first == last}
+    segments = ordered.mapInArrow(_fold_segments(algos, continued), _out_schema(algos))
     if not continued:
         return segments
     segments = segments.checkpoint()
@@ -170,6 +153,43 @@ def chained_digest(
     return segments.where(~F.col("__g").isin(spanning)).unionByName(finished)
 
 
+def chained_digest(
+    df: DataFrame,
+    group: Column,
+    order: Sequence[str],
+    cols: Sequence[str],
+    algos: Sequence[str] = ("md5",),
+    partitions: int | None = None,
+    whole_rows: int = WHOLE_ROWS,
+) -> DataFrame:
+    """Row count and chained digest per group (a bigint ``group`` expression, e.g. a key range).
+
+    Rows are ordered by ``order`` and then by the remaining ``cols``
+    (ascending, NULL first), so ties are ordered by value and the result does
+    not depend on storage or partitioning.  Returns one row per group:
+    ``__g``, ``records`` and one hex digest column per algorithm.  Groups of
+    more than ``whole_rows`` rows are spread over tasks, which needs the
+    session's checkpoint folder (see the module notes); rows with a NULL group
+    form one group, which is never spread.
+
+    ``partitions`` defaults to the session's ``spark.sql.shuffle.partitions``.
+    """
+    algos = list(algos)
+    tie = [c for c in cols if c not in order]
+    sort = [F.asc_nulls_first(c) for c in [*order, *tie]]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(group.cast("long").alias("__g"), *order, *tie, chain_text(cols).alias("__t"))
+    # At most one group per ``whole_rows`` rows of the table is long.
+    sizes = rows.where("__g IS NOT NULL").groupBy("__g").agg(F.count("*").alias("rows"))
+    long = [r["__g"] for r in sizes.where(F.col("rows") > whole_rows).select("__g").collect()]
+    is_long = F.coalesce(F.col("__g").isin(long), F.lit(False))
+    whole = (
+        rows.where(~is_long).repartition(n, "__g").sortWithinPartitions("__g", *sort)
+        .select(F.lit(0).alias("__p"), "__g", "__t").mapInArrow(_fold_segments(algos, {}), _out_schema(algos))
+    )
+    return whole.unionByName(_split_digest(rows.where(is_long), sort, algos, n)) if long else whole
+
+
 def row_text(cols: Sequence[str]) -> Column:
     """A row as text: columns joined with '#', NULL written as ``\\N``."""
     return F.concat_ws("#", *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in cols])

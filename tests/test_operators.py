@@ -80,9 +80,12 @@ def test_chained_digest_per_range_is_partitioning_independent(spark):
     for bucket in {e // 100 for e, _, _ in rows}:
         mine = sorted((r for r in rows if r[0] // 100 == bucket), key=lambda r: (r[0], r[2], r[1] is not None, r[1] or 0))
         want[bucket] = (len(mine), _serial_chain(mine))
-    for parts, ranges in ((1, 1), (5, 2), (3, 7), (2, 40)):
+    most = max(count for count, _ in want.values())
+    assert most > min(count for count, _ in want.values())
+    # Groups of more than ``whole`` rows are spread over tasks: all, some and none of them.
+    for parts, ranges, whole in ((1, 1, 0), (5, 2, 0), (3, 7, 0), (2, 40, 0), (3, 7, most - 1), (3, 7, most)):
         got = checksum.chained_digest(
-            df.repartition(parts), F.floor(F.col("emp_no") / 100), ["emp_no", "from_date"], cols, partitions=ranges
+            df.repartition(parts), F.floor(F.col("emp_no") / 100), ["emp_no", "from_date"], cols, partitions=ranges, whole_rows=whole
         )
         assert {r["__g"]: (r.records, r.md5) for r in got.collect()} == want
 
@@ -91,8 +94,8 @@ def test_one_long_range_over_many_partitions(spark, tmp_out):
     rows = [(i, f"name {i % 7}", None if i % 5 == 0 else D(2000, 1, 1 + i % 28)) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, name string, d date").repartition(4)
     want = _serial_chain(sorted(rows))
-    for partitions in (7, None):
-        (got,) = checksum.chained_digest(df, F.lit(0), ["k"], ["k", "name", "d"], ["md5"], partitions).collect()
+    for group, partitions, whole in ((F.lit(0), 7, 0), (F.lit(0), None, 199), (F.lit(0), 7, 200), (F.lit(None), 7, 0)):
+        (got,) = checksum.chained_digest(df, group, ["k"], ["k", "name", "d"], ["md5"], partitions, whole).collect()
         assert (got.records, got.md5) == (200, want)
     empty = df.where("k < 0")
     assert checksum.chained_digest(empty, F.lit(0), ["k"], ["k", "name", "d"]).collect() == []

@@ -34,10 +34,10 @@ def order_key(r):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=ROWS, parts=st.integers(min_value=1, max_value=6), ranges=st.integers(min_value=1, max_value=9))
-def test_grouped_chain_matches_serial_fold(spark, rows, parts, ranges):
+@given(rows=ROWS, parts=st.integers(min_value=1, max_value=6), ranges=st.integers(min_value=1, max_value=9), whole=st.integers(min_value=0, max_value=9))
+def test_grouped_chain_matches_serial_fold(spark, rows, parts, ranges, whole):
     df = spark.createDataFrame(rows, "k long, s string, v int").repartition(parts)
-    got = checksum.chained_digest(df, F.floor(F.col("k") / 10), ["k"], ["k", "s", "v"], ["md5", "sha1"], partitions=ranges)
+    got = checksum.chained_digest(df, F.floor(F.col("k") / 10), ["k"], ["k", "s", "v"], ["md5", "sha1"], ranges, whole)
     want = {}
     for g in {k // 10 for k, _, _ in rows}:
         mine = sorted((r for r in rows if r[0] // 10 == g), key=order_key)
