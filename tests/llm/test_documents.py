@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
@@ -89,6 +90,32 @@ def test_quality_model_on_held_out_documents(spark, odd, labels):
     assert quality_model.keep_good(odd, nothing).count() == odd.count() and quality_model.score(odd.limit(0), model).count() == 0
 
 
+def test_classifier_updates_equal_a_plain_version():
+    texts = [b"the cat sat on the mat", b"BUY NOW!! BUY BUY 99", b"a dog and a cat", b"WIN 77 NOW!!", b"one", b""]
+    examples = [(quality_model.features(t, quality_model.Words()), n % 2) for n, t in enumerate(texts)]
+    weights, bias = quality_model.train(examples, epochs=4)
+
+    z, n, w = defaultdict(float), defaultdict(float), defaultdict(float)
+    for epoch in range(4):
+        for k in np.random.default_rng(epoch).permutation(len(examples)):
+            kinds, label = examples[k]
+            x = defaultdict(float, bias=1.0)
+            for slots in kinds:
+                for slot in slots:
+                    x[slot] += quality_model.SCALE / len(slots)
+            error = 1 / (1 + math.exp(-sum(w[i] * v for i, v in x.items()))) - label
+            for i, v in x.items():
+                rate_before = (quality_model.BETA + math.sqrt(n[i])) / quality_model.ALPHA
+                n[i] += (error * v) ** 2
+                rate = (quality_model.BETA + math.sqrt(n[i])) / quality_model.ALPHA
+                z[i] += error * v - (rate - rate_before) * w[i]
+                # The weight that minimises z * w + L1 * |w| + (rate + L2) / 2 * w ** 2.
+                w[i] = 0.0 if abs(z[i]) <= quality_model.L1 else (math.copysign(quality_model.L1, z[i]) - z[i]) / (rate + quality_model.L2)
+    assert math.isclose(bias, w.pop("bias"), rel_tol=1e-9)
+    assert np.allclose([weights[i] for i in w], list(w.values()), rtol=1e-5)
+    assert np.count_nonzero(weights) == sum(v != 0 for v in w.values())
+
+
 def test_toxicity_on_held_out_documents(spark, odd, labels):
     # Made-up insults; every third document holds one, some of them misspelt.
     insults = ["grumbleface", "grumbleface", "stinkwort", "grumblefase"]

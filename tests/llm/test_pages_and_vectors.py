@@ -43,6 +43,29 @@ def test_spelling_decides_where_no_rule_fits(spark):
     assert (verdicts[60], verdicts[61]) == ("allow", "block")
 
 
+def test_character_models_equal_a_plain_version(spark):
+    # Made-up addresses; the rules accept those under com and reject those under net/es, and know nothing of org.
+    addresses = ["ab.com/x", "ab.com/x", "abc.com/xyz", "ba.net/es/ab", "bab.net/es/x", "ab.org/x", "zz.org", ""]
+    pages = spark.createDataFrame([(n, f"http://{a}" if a else None) for n, a in enumerate(addresses)], "page_id long, url string")
+    order = url_filter.ORDER
+    whole = [url_filter.START * order + a + url_filter.STOP for a in addresses]
+    accepted, rejected = [w for w in whole if ".com" in w], [w for w in whole if ".net" in w]
+
+    def chance(texts: list[str], before: str, character: str) -> float:
+        p = 1 / url_filter.CHARACTERS
+        for k in range(order + 1):
+            after = [t[i] for t in texts for i in range(order, len(t)) if t[i - k:i] == before[order - k:]]
+            if after:
+                p = (after.count(character) + len(set(after)) * p) / (len(after) + len(set(after)))
+        return p
+
+    for r in url_filter.judge(pages).collect():
+        text = whole[r.page_id]
+        ratios = [np.log(chance(accepted, text[i - order:i], text[i]) / chance(rejected, text[i - order:i], text[i]))
+                  for i in range(order, len(text))]
+        assert np.isclose(r.score, np.mean(ratios))
+
+
 def test_page_language_uses_text_markup_and_host(spark):
     docs = spark.createDataFrame([(text, lang) for lang, text in LATIN.items() for _ in range(5)] + [(None, "en"), ("x", None)], "text string, lang string")
     page = '<html lang="{0}"><script>the the the</script><p>{1}</p></html>'.format
