@@ -39,7 +39,7 @@ SAMPLE_ROWS = 20_000
 MIN_STEM = 4  # letters of the shortest word beginning in the lexicon
 MIN_FUZZY = 5  # letters of the shortest word that may hold an edit
 MIN_DOCUMENTS = 4  # toxic sample documents that hold a term of the lexicon
-DOUBT = 4  # clean documents added to each term's count, so that rare terms need to be clear
+DOUBT = 2  # clean documents added to each term's count, so that rare terms need to be clear
 # Of the sample documents holding a term, so many are toxic.
 WORD_SHARE, STEM_SHARE = 0.8, 0.9
 THRESHOLD = 0.5
