@@ -25,6 +25,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -39,7 +40,7 @@ SAMPLE_ROWS = 20_000
 MIN_STEM = 4  # letters of the shortest word beginning in the lexicon
 MIN_FUZZY = 5  # letters of the shortest word that may hold an edit
 MIN_DOCUMENTS = 4  # toxic sample documents that hold a term of the lexicon
-DOUBT = 2  # clean documents added to each term's count, so that rare terms need to be clear
+DOUBT = 4.4  # clean documents added to each term's count, fewer where toxic ones are rare and seldom share a term by chance
 # Of the sample documents holding a term, so many are toxic.
 WORD_SHARE, STEM_SHARE = 0.8, 0.9
 THRESHOLD = 0.5
@@ -218,12 +219,13 @@ def _document_counts(sample: DataFrame, pick) -> DataFrame:
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Learn the lexicon and its weights from at most ``sample_rows`` labelled documents (``doc_id``, ``text``)."""
     sample = saved(_without_copies(labelled_sample(docs, labels, label, sample_rows)), "toxicity-sample")
-    n_toxic = sample.where("label = 1").count()
+    n_sample, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    doubt = DOUBT / log((n_sample + 1) / max(n_toxic, 1))
     # A term of the lexicon is in at least one in 200 toxic documents, so their number is bounded.
     least = max(MIN_DOCUMENTS, n_toxic // 200)
     common = {r.item for r in _document_counts(sample.where("label = 1"), terms).where(F.col("toxic") >= least).collect()}
     shares = {
-        r.item: r.toxic / (r.toxic + r.clean + DOUBT)
+        r.item: r.toxic / (r.toxic + r.clean + doubt)
         for r in _document_counts(sample, lambda text: terms(text) & common).collect()
     }
     chosen = {t: s for t, s in shares.items() if s >= (WORD_SHARE if t.endswith(END) else STEM_SHARE)}
