@@ -7,9 +7,10 @@ are its possible neighbours.  Relaxed pruning keeps a neighbour only if none
 that is already kept is much closer to it than the point itself, so edges lead
 in different directions and some of them far.  A second pass relaxes more.
 
-Queries travel in blocks.  Every block searches every shard by beam search
-from the shard's centre, and the scores of the points found are recomputed
-exactly from the original vectors.
+Shards are searched in groups.  A task loads the shards of a group once, and
+all queries stream past them; no side of that meeting is ever sent to all tasks
+at once.  Every shard is searched by beam search from its centre, and the scores
+of the points found are computed exactly from the original vectors.
 
 The graph works on distances: one more coordinate gives all points of a shard
 the same length, which turns the largest inner product into the least distance.
@@ -24,12 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halyard.llm.common import saved, table
 
 SHARD_POINTS = 8192
+GROUPS = 32  # so many groups of shards, or more if a group would hold over GROUP_SHARDS
+GROUP_SHARDS = 16
 BLOCK_QUERIES = 2048
 DEGREE = 32
 BEAM = 96
@@ -146,24 +150,46 @@ def _index_shard(rows: pd.DataFrame) -> pd.DataFrame:
                          "vectors": [vectors.tobytes()], "links": [links.tobytes()]})
 
 
-def _search_shards(count: int):
+def _load_shard(row: dict) -> tuple[np.ndarray, np.ndarray, Graph]:
+    points = np.frombuffer(row["points"], np.int64)
+    vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(points), -1)
+    return points, vectors, Graph(vectors, np.frombuffer(row["links"], np.int32).reshape(len(points), -1))
+
+
+def _search_shards(shards: list[tuple[np.ndarray, np.ndarray, Graph]], queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    """The ``count`` best (query, point, score) found in all ``shards`` for each of the queries."""
+    asked = np.array(queries.column("vector").to_pylist(), np.float32)
+    length = np.linalg.norm(asked.astype(np.float64), axis=1, keepdims=True)
+    targets = np.column_stack([asked / length, np.zeros(len(asked))]).astype(np.float32)
+    scores, found = [], []
+    for points, vectors, graph in shards:
+        ids, _ = graph.search(targets)
+        score = np.einsum("bd,bkd->bk", asked.astype(np.float64), vectors[ids].astype(np.float64))
+        score[ids < 0] = -np.inf
+        best = np.argsort(-score, axis=1, kind="stable")[:, :count]
+        scores.append(np.take_along_axis(score, best, 1))
+        found.append(points[np.take_along_axis(ids, best, 1)])
+    score, point = np.concatenate(scores, axis=1), np.concatenate(found, axis=1)
+    best = np.lexsort((point, -score), axis=1)[:, :count]
+    score, point = np.take_along_axis(score, best, 1), np.take_along_axis(point, best, 1)
+    real = np.isfinite(score)
+    query = np.broadcast_to(queries.column("point").to_numpy()[:, None], score.shape)
+    return pa.RecordBatch.from_arrays([pa.array(query[real]), pa.array(point[real]), pa.array(score[real])], names=["query", "point", "score"])
+
+
+def _search_groups(count: int):
+    """Searches rows in which each group's shards stand before the queries put to them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, shards = None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                points = np.frombuffer(row["points"], np.int64)
-                vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(points), -1)
-                graph = Graph(vectors, np.frombuffer(row["links"], np.int32).reshape(len(points), -1))
-                asked = np.array([q["vector"] for q in row["queries"]], np.float32)
-                length = np.linalg.norm(asked.astype(np.float64), axis=1, keepdims=True)
-                ids, _ = graph.search(np.column_stack([asked / length, np.zeros(len(asked))]).astype(np.float32))
-                score = np.einsum("bd,bkd->bk", asked.astype(np.float64), vectors[ids].astype(np.float64))
-                score[ids < 0] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :count]
-                score, ids = np.take_along_axis(score, best, 1), np.take_along_axis(ids, best, 1)
-                query = np.repeat([q["point"] for q in row["queries"]], best.shape[1])
-                found = ids.ravel() >= 0
-                yield pa.RecordBatch.from_arrays([pa.array(query[found]), pa.array(points[ids.ravel()[found]]),
-                                                  pa.array(score.ravel()[found])], names=["query", "point", "score"])
+            for at in pc.unique(batch.column("group")).to_pylist():
+                if at != group:
+                    group, shards = at, []
+                rows = batch.filter(pc.equal(batch.column("group"), at))
+                shards += map(_load_shard, rows.filter(pc.is_valid(rows.column("links"))).to_pylist())
+                queries = rows.filter(pc.is_null(rows.column("links")))
+                for start in range(0, queries.num_rows if shards else 0, BLOCK_QUERIES):
+                    yield _search_shards(shards, queries.slice(start, BLOCK_QUERIES), count)
 
     return run
 
@@ -188,14 +214,13 @@ def nearest(vectors: DataFrame, asked: Column, count: int = 20, key: str = "vec_
     queries = saved(valid.where("asked").select(F.col("id").alias("query_id"), "vector")
                     .join(points.select("point", "vector"), "vector"), "nearest-queries")
     searched = queries.select("point", "vector").distinct()
-    blocks = max(1, -(-searched.count() // BLOCK_QUERIES))
+    groups = max(min(shards, GROUPS), -(-shards // GROUP_SHARDS))
+    first = F.size("vector") * groups
     met = (
-        searched.groupBy(F.size("vector").alias("size"), F.pmod(F.xxhash64("point"), F.lit(blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("point", "vector")).alias("queries"))
-        .withColumn("shard", F.explode(F.sequence(F.col("size") * shards, F.col("size") * shards + shards - 1)))
-        .join(index.drop("size"), "shard")
-        .select("queries", "points", "vectors", "links")
-        .mapInArrow(_search_shards(count + 1), "query long, point long, score double")
+        index.select((F.col("size") * groups + F.pmod("shard", F.lit(shards)) % groups).alias("group"), "points", "vectors", "links")
+        .unionByName(searched.select(F.explode(F.sequence(first, first + groups - 1)).alias("group"), "point", "vector"), allowMissingColumns=True)
+        .repartition(4 * groups, "group").sortWithinPartitions("group", F.col("links").isNull())
+        .mapInArrow(_search_groups(count + 1), "query long, point long, score double")
     )
     order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
     top = met.withColumn("n", F.row_number().over(order)).where(F.col("n") <= count + 1).drop("n")

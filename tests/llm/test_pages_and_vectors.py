@@ -152,3 +152,22 @@ def test_nearest_on_odd_vectors(spark):
     got = sorted(tuple(r) for r in nearest.nearest(df, F.col("vec_id") % 20 == 0).collect())
     assert got == [(0, 1, 20, 2.0), (0, 2, 1, 1.0), (0, 3, 2, 0.5), (20, 1, 0, 2.0), (20, 2, 1, 2.0), (20, 3, 2, 1.0)]
     assert nearest.nearest(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_nearest_sends_no_growing_table_to_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_POINTS", 20)
+    vectors = np.random.default_rng(3).normal(size=(1200, 128)).astype(np.float32)
+    df = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "500k", "spark.sql.maxBroadcastTableSize": "24m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        rows = nearest.nearest(df, F.col("vec_id") % 2 == 0, 3).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    scores = vectors.astype(float) @ vectors.T.astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert len(rows) == 3 * 600 and all(best[r.query_id, r["rank"] - 1] == r.vec_id for r in rows)
