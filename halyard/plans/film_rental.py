@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halyard.session import stored
 from halyard.sources import files
 
+PAIRS_PER_TASK = 1_000_000  # pairs of films with a common renter
+
 _CURRENT = "(SELECT DISTINCT ON (rental_id) * FROM film_rental_log ORDER BY rental_id, last_update DESC)"
 
 RENTAL_CHARGE_AUDIT_SQL = f"""
@@ -139,25 +142,34 @@ def stock_pressure(log: DataFrame, copies: DataFrame) -> DataFrame:
 def film_companions(log: DataFrame, copies: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` films whose renters overlap most with each film's own, by shared renters over all renters of both.
 
-    Pairs of films are counted per customer and added up; every pair is counted
-    once, from its lower id.  The films of a busy customer are dealt to parts,
-    so that no task pairs them all.
+    Companions are dealt to parts.  Each film meets the other films of its
+    renters part by part, so neither a busy customer nor a popular film falls to
+    one task.  The number of tasks follows the number of pairs, which bounds
+    what a task has to count, and only a part's best companions leave it.
     """
-    renters = current_rentals(log).join(copies, "inventory_id").where("customer_id IS NOT NULL").select("film_id", "customer_id").distinct()
-    sizes = renters.groupBy("film_id").agg(F.count("*").alias("renters"))
-    parts = 8
-    # A part's films meet all films of the customer, which are copied to every part.
-    low = renters.select("customer_id", F.col("film_id").alias("a"), F.pmod(F.hash("film_id"), F.lit(parts)).alias("part"))
-    high = renters.select("customer_id", F.col("film_id").alias("b"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    pairs = low.join(high, ["customer_id", "part"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("companion_id"), "shared"),
-                                          F.struct(F.col("b").alias("film_id"), F.col("a").alias("companion_id"), "shared"))).alias("p")).select("p.*")
-    rated = (
-        both.join(sizes, "film_id").join(sizes.toDF("companion_id", "others"), "companion_id")
+    renters = current_rentals(log).join(copies, "inventory_id").where("customer_id IS NOT NULL AND film_id IS NOT NULL").select("film_id", "customer_id").distinct()
+    renters = stored(renters.join(renters.groupBy("film_id").agg(F.count("*").alias("renters")), "film_id"), "film-renters")
+    pairs = renters.groupBy("customer_id").agg(F.count("*").alias("films")).agg(F.sum(F.col("films").cast("double") ** 2)).first()[0] or 0
+    tasks, parts, meeting = int(pairs // PAIRS_PER_TASK) + 1, 8, ["customer_id", "part"]
+    films = renters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).repartition(tasks, *meeting)
+    others = (
+        renters.withColumn("part", F.pmod(F.hash("film_id"), F.lit(parts))).repartition(tasks, *meeting).groupBy(*meeting)
+        .agg(F.collect_list(F.struct(F.col("film_id").alias("companion_id"), F.col("renters").alias("others"))).alias("rented"))
+    )
+    # Spark takes the copies in ``films`` for as small as the stored rows and would broadcast them.
+    shared = (
+        films.join(others.hint("merge"), meeting).select("film_id", "part", "renters", "rented")
+        .repartition(tasks, "film_id", "part")
+        .select("film_id", "part", "renters", F.inline("rented")).where("film_id != companion_id")
+        .groupBy("film_id", "part", "renters", "companion_id", "others").agg(F.count("*").alias("shared"))
         .withColumn("similarity", F.col("shared") / (F.col("renters") + F.col("others") - F.col("shared")))
     )
-    best = Window.partitionBy("film_id").orderBy(F.desc("similarity"), "companion_id")
-    return rated.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count).select("film_id", "place", "companion_id", "shared", "similarity")
+    best = [F.desc("similarity"), F.col("companion_id")]
+    of_part = shared.withColumn("place", F.row_number().over(Window.partitionBy("film_id", "part").orderBy(*best))).where(F.col("place") <= count)
+    return (
+        of_part.withColumn("place", F.row_number().over(Window.partitionBy("film_id").orderBy(*best))).where(F.col("place") <= count)
+        .select("film_id", "place", "companion_id", "shared", "similarity")
+    )
 
 
 def with_deadline(rentals: DataFrame, copies: DataFrame, films: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def test_companions_of_films_with_common_renters(spark):
     assert got == [(1, 1, 2, 3, 1.0), (1, 2, 3, 1, 0.25), (2, 1, 1, 3, 1.0), (2, 2, 3, 1, 0.25), (3, 1, 1, 1, 0.25), (3, 2, 2, 1, 0.25)]
 
 
+def test_companions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(film_rental, "PAIRS_PER_TASK", 100)
+    copies = spark.createDataFrame([(n, n, 1) for n in range(40)], "inventory_id long, film_id long, store_id long")
+    found = film_rental.film_companions(log(spark, *((40 * who + film, 0, film, who, None, 1) for who in range(5) for film in range(40))), copies)
+    assert "REPARTITION_BY_NUM" in (plan := found._jdf.queryExecution().toString()) and ", 81), REPARTITION_BY_NUM" in plan
+    assert [(r.companion_id, r.shared) for r in found.where("film_id = 39").orderBy("place").collect()] == [(n, 5) for n in range(10)]
+
+
 def test_alerts_are_raised_without_news_and_withdrawn_by_late_records(spark, tmp_out):
     copies = spark.createDataFrame([(1, 5, 1), (2, 5, 1), (3, 5, 1)], "inventory_id long, film_id long, store_id long")
     films = spark.createDataFrame([(5, "FILM", 2)], "film_id long, title string, rental_duration int")
